@@ -33,7 +33,7 @@ def month_label(ts: Column) -> Column:
 def iso_date_prefix(text: Column) -> Column:
     """The date named by the first ten characters when they read yyyy-mm-dd, else null."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def date_stamp(d: Column) -> Column:

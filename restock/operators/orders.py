@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from restock.functions.dates import iso_date_prefix, month_start
+
 from restock.sources.orders import transaction_lines, watched_documents
 
 PO_QUANTITY_COLUMNS = ["uid", "po_number", "po_label", "row_id", "item", "quantity"]
@@ -46,3 +48,80 @@ def open_lines(current: DataFrame) -> DataFrame:
     """Transaction lines with an item number on current orders whose status is exactly 'Open'."""
     return (transaction_lines(current.where(F.col("status") == "Open"))
             .where(F.col("item").isNotNull()))
+
+
+def po_incoming_by_item(current: DataFrame) -> DataFrame:
+    """Open quantity on order per item across all current open orders, summed."""
+    lines = open_lines(current)
+    return lines.groupBy("item").agg(
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("open_quantity"),
+        F.countDistinct("uid").alias("orders"),
+        F.min(iso_date_prefix(F.col("promised_date"))).alias("next_eta"))
+
+
+def po_eta_calendar(current: DataFrame) -> DataFrame:
+    """Open quantity on order per item and expected arrival month (null month kept)."""
+    lines = open_lines(current).withColumn("eta_month", month_start(iso_date_prefix(F.col("promised_date"))))
+    return lines.groupBy("item", "eta_month").agg(
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"),
+        F.count(F.lit(1)).alias("lines"))
+
+
+def _transaction_units(lines_col):
+    tx = F.filter(lines_col, lambda l: l["Type"] == "Transaction")
+    return F.aggregate(tx, F.lit(0.0), lambda acc, l: acc + F.coalesce(l["BillQuantity"], F.lit(0.0)))
+
+
+def shipment_schedule(current: DataFrame) -> DataFrame:
+    """Open orders per expected arrival month and container size, with units on order."""
+    o = current.where(F.col("status") == "Open").select(
+        month_start(iso_date_prefix(F.col("promised_date"))).alias("eta_month"), "shipping_method",
+        _transaction_units(F.col("lines")).alias("units"))
+    return o.groupBy("eta_month", "shipping_method").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
+
+
+def po_fanout_items(po_qty: DataFrame) -> DataFrame:
+    """Items listed more than once on one watch-listed order."""
+    q0 = F.coalesce(F.col("quantity"), F.lit(0.0))
+    return (po_qty.where(F.col("item").isNotNull()).groupBy("po_number", "item")
+            .agg(F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set(q0)).alias("quantities"),
+                 F.sum(q0).alias("total_quantity"))
+            .where(F.col("lines") >= 2)
+            .withColumn("fans_out", F.size("quantities") > 1)
+            .select("po_number", "item", "lines", "quantities", "fans_out", "total_quantity"))
+
+
+def po_document_changes(docs: DataFrame) -> DataFrame:
+    """What changed between consecutive fetched versions of each order.
+
+    An order has a handful of versions, so the per-order window is small.
+    """
+    w = Window.partitionBy("uid").orderBy("fetched_at", "doc_id")
+    v = docs.select("uid", "number", "doc_id", "fetched_at", "promised_date", "status", "lines",
+                    _transaction_units(F.col("lines")).alias("units"))
+    prev = [F.lag(c).over(w).alias(f"prev_{c}") for c in ["doc_id", "promised_date", "status", "lines", "units"]]
+    p = v.select("*", *prev).where(F.col("prev_doc_id").isNotNull())
+    return p.select(
+        "uid", "number", F.col("prev_doc_id").alias("from_doc_id"), F.col("doc_id").alias("to_doc_id"),
+        (~F.col("promised_date").eqNullSafe(F.col("prev_promised_date"))).alias("eta_changed"),
+        F.col("prev_status").alias("status_from"), F.col("status").alias("status_to"),
+        (F.col("units") - F.col("prev_units")).alias("quantity_delta"),
+        (~F.col("lines").eqNullSafe(F.col("prev_lines"))).alias("lines_changed"))
+
+
+def order_number_key(c):
+    """Order number compared loosely: trimmed, upper case, leading zeros ignored when all digits."""
+    t = F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    stripped = F.regexp_replace(t, "^0+", "")
+    return F.when(t.rlike("^[0-9]+$"), F.when(stripped == "", "0").otherwise(stripped)).otherwise(t)
+
+
+def watchlist_unmatched(watchlist: DataFrame, docs: DataFrame) -> DataFrame:
+    """Watch-list numbers matching no order document, flagged when only a near match exists."""
+    numbers = docs.select(F.col("number").alias("po_number")).distinct()
+    loose = numbers.select(order_number_key(F.col("po_number")).alias("k")).distinct().withColumn("near", F.lit(True))
+    missing = (watchlist.groupBy("po_number").agg(F.count(F.lit(1)).alias("entries"))
+               .join(numbers, "po_number", "left_anti"))
+    return (missing.withColumn("k", order_number_key(F.col("po_number"))).join(loose, "k", "left")
+            .select("po_number", "entries", F.coalesce(F.col("near"), F.lit(False)).alias("near_match")))

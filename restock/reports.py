@@ -15,13 +15,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.operators import approx, catalog_checks, plan_views, sales_analysis, timeseries
+from restock.operators import orders as order_ops
 from restock.operators.catalog import STOCK_LIST_COLUMNS
+from restock.operators.forecast import history_monthly, level_forecast
+from restock.operators.identity import item_identity_clusters as _clusters
 from restock.operators.demand import monthly_sales as _monthly_sales
 from restock.operators.metrics import add_metrics
 from restock.operators.quotes import quote_matrix as _quote_matrix
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan as _base_plan
 from restock.plans.plan import replenishment_plan as _replenishment_plan
+from restock.sources.window import shift_months
 
 
 # ---------------------------------------------------------------- core plan
@@ -69,3 +74,257 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     base = _base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg)
     return _replenishment_plan(base, inp.quote_lines())
+
+
+# ---------------------------------------------------------------- sales analyses
+
+def yearly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net quantity and lines per item and calendar year over the whole history."""
+    return sales_analysis.yearly_item_sales(Inputs(spark, data_dir).sales())
+
+
+def customer_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, invoices, quantity and value per customer and month in the window."""
+    return sales_analysis.customer_monthly_sales(Inputs(spark, data_dir).window_lines())
+
+
+def salesperson_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, lines and invoices per salesperson and month in the window."""
+    return sales_analysis.salesperson_monthly_sales(Inputs(spark, data_dir).window_lines())
+
+
+def realized_price_by_item_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity-weighted selling price per item and month in the window."""
+    return sales_analysis.realized_price_by_item_month(Inputs(spark, data_dir).window_lines())
+
+
+def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per invoice and extract."""
+    return sales_analysis.invoice_summary(Inputs(spark, data_dir).sales())
+
+
+def returns_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sold quantity returned, per item, over the whole history."""
+    return sales_analysis.returns_rate(Inputs(spark, data_dir).sales())
+
+
+def unknown_sale_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold item texts in the window that match no item-master number."""
+    inp = Inputs(spark, data_dir)
+    return sales_analysis.unknown_sale_items(inp.window_lines(), inp.entries())
+
+
+def item_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales item texts missing the master only through case or surrounding blanks."""
+    inp = Inputs(spark, data_dir)
+    return sales_analysis.item_key_variants(inp.sales(), inp.entries())
+
+
+def extract_overlap_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines present in both extracts, per invoice month."""
+    return sales_analysis.extract_overlap_lines(Inputs(spark, data_dir).sales())
+
+
+def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines repeated within one extract, with their number of copies."""
+    inp = Inputs(spark, data_dir)
+    return sales_analysis.duplicate_sales_lines(inp.table("invoice_history"), inp.table("invoice_recent"))
+
+
+def late_posted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines posted more than 30 days after their invoice date, per extract and month."""
+    return sales_analysis.late_posted_lines(Inputs(spark, data_dir).sales(), grace_days=30)
+
+
+def top_customers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three customers with the largest net quantity of each item in the window."""
+    return sales_analysis.top_customers_per_item(Inputs(spark, data_dir).window_lines(), k=3)
+
+
+def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A/B/C class of each item by cumulative share of sales value in the window."""
+    return sales_analysis.abc_classification(Inputs(spark, data_dir).window_lines())
+
+
+# ---------------------------------------------------------------- time series
+
+def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in monthly net quantity against the previous calendar month."""
+    return timeseries.month_over_month_change(Inputs(spark, data_dir).monthly())
+
+
+def rolling_3m_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing three-month net quantity per item and window month."""
+    inp = Inputs(spark, data_dir)
+    return timeseries.rolling_3m_demand(inp.monthly(), inp.start, inp.end)
+
+
+def xyz_demand_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand variability per item over the window, classed X/Y/Z."""
+    inp = Inputs(spark, data_dir)
+    return timeseries.xyz_demand_variability(inp.monthly(), inp.start, inp.end)
+
+
+def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-of-year demand index per item with two or more years of history."""
+    return timeseries.seasonality_index(Inputs(spark, data_dir).sales())
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_distinct_customers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per item in the window (HyperLogLog sketch)."""
+    return approx.approx_distinct_customers_per_item(Inputs(spark, data_dir).window_lines())
+
+
+def approx_distinct_invoices_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct invoices per month in the window (HyperLogLog sketch)."""
+    return approx.approx_distinct_invoices_per_month(Inputs(spark, data_dir).window_lines())
+
+
+def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line quantity per item."""
+    return approx.approx_quantity_quantiles(Inputs(spark, data_dir).window_lines())
+
+
+def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items holding at least 1% of the window's sales lines."""
+    return approx.heavy_hitter_items(Inputs(spark, data_dir).window_lines(), phi=0.01)
+
+
+def sampled_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1% reproducible random sample of window lines for manual audit."""
+    return approx.sampled_line_audit(Inputs(spark, data_dir).window_lines(), fraction=0.01, seed=17)
+
+
+# ---------------------------------------------------------------- item master checks
+
+def first_last_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last 1000 item numbers starting '23-'."""
+    return catalog_checks.first_last_items(Inputs(spark, data_dir).entries(), "23-", 1000)
+
+
+def fetch_drift_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose ascending and descending fetches disagree."""
+    return catalog_checks.fetch_drift_items(Inputs(spark, data_dir).entries())
+
+
+def price_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each item's free-text wholesale price parses."""
+    return catalog_checks.price_text_audit(Inputs(spark, data_dir).entries())
+
+
+def bale_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item entries whose units-per-bale text holds letters."""
+    return catalog_checks.bale_text_check(Inputs(spark, data_dir).entries())
+
+
+def barcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Barcodes carried by more than one item number."""
+    return catalog_checks.barcode_conflicts(Inputs(spark, data_dir).entries())
+
+
+def negative_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with negative stock on hand in any fetch."""
+    return catalog_checks.negative_stock_items(Inputs(spark, data_dir).entries())
+
+
+def stock_value_by_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock value at wholesale price per warehouse aisle."""
+    return catalog_checks.stock_value_by_aisle(Inputs(spark, data_dir).stock())
+
+
+def item_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item numbers linked transitively by a shared UID or barcode."""
+    return _clusters(Inputs(spark, data_dir).entries())
+
+
+# ---------------------------------------------------------------- purchase orders
+
+def po_incoming_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open quantity on order per item across all current open orders."""
+    return order_ops.po_incoming_by_item(Inputs(spark, data_dir).current_orders())
+
+
+def po_eta_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open quantity on order per item and expected arrival month."""
+    return order_ops.po_eta_calendar(Inputs(spark, data_dir).current_orders())
+
+
+def shipment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders and units per arrival month and container size."""
+    return order_ops.shipment_schedule(Inputs(spark, data_dir).current_orders())
+
+
+def po_fanout_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items listed more than once on one watch-listed order."""
+    return order_ops.po_fanout_items(Inputs(spark, data_dir).po_quantities())
+
+
+def po_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes between successive fetched versions of each order."""
+    return order_ops.po_document_changes(Inputs(spark, data_dir).table("po_documents"))
+
+
+def watchlist_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch-list numbers matching no order document, with a near-match hint."""
+    inp = Inputs(spark, data_dir)
+    return order_ops.watchlist_unmatched(inp.table("po_watchlist"), inp.table("po_documents"))
+
+
+# ---------------------------------------------------------------- plan views
+
+def _metrics(inp: Inputs) -> DataFrame:
+    return add_metrics(inp.plan_items(), inp.monthly(), inp.cfg)
+
+
+def net_reorder_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder quantity net of stock and open orders per plan item."""
+    inp = Inputs(spark, data_dir)
+    return plan_views.net_reorder_qty(_metrics(inp), order_ops.po_incoming_by_item(inp.current_orders()))
+
+
+def stockout_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan items whose stock covers less than one month of average demand."""
+    return plan_views.stockout_items(_metrics(Inputs(spark, data_dir)), cover=1.0)
+
+
+def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan items holding stock with no positive sale in the window's last 12 months."""
+    inp = Inputs(spark, data_dir)
+    return plan_views.dead_stock(_metrics(inp), inp.sales(), inp.end, shift_months(inp.end, -12))
+
+
+def stock_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected stock for the next six months per plan item."""
+    inp = Inputs(spark, data_dir)
+    return plan_views.stock_projection(_metrics(inp), order_ops.po_eta_calendar(inp.current_orders()),
+                                       inp.end, horizon=6)
+
+
+def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each plan item has a supplier quote and an open order."""
+    inp = Inputs(spark, data_dir)
+    return plan_views.quote_coverage(_metrics(inp), _quote_matrix(inp.quote_lines()),
+                                     order_ops.po_incoming_by_item(inp.current_orders()))
+
+
+def unsold_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan items with no sales line inside the window."""
+    inp = Inputs(spark, data_dir)
+    return plan_views.unsold_active_items(inp.plan_items(), inp.monthly())
+
+
+def plan_change_vs_prior_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan metrics now against the same plan on a window one month earlier."""
+    inp = Inputs(spark, data_dir)
+    prior_window = (shift_months(inp.start, -1), shift_months(inp.end, -1))
+    prior = Inputs(spark, data_dir, inp.cfg, window=prior_window)
+    return plan_views.plan_change(_metrics(inp), add_metrics(inp.plan_items(), prior.monthly(), inp.cfg))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net monthly quantity forecast per plan item for the three months after the window."""
+    inp = Inputs(spark, data_dir)
+    last_month = dt.date(inp.end.year, inp.end.month, 1)
+    return level_forecast(history_monthly(inp.sales(), inp.end), inp.plan_items(), last_month, horizon=3)
