@@ -26,6 +26,11 @@ from restock.operators.quotes import quote_matrix as _quote_matrix
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan as _base_plan
 from restock.plans.plan import replenishment_plan as _replenishment_plan
+from restock.session import dataset_key, output_root
+from restock.sinks.current_orders import read_current, upsert_documents
+from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
+from restock.sources.items import ITEM_COLUMNS, write_item_table
+from restock.sources.sales import QUARANTINE_COLUMNS, SALES_COLUMNS, write_sales_tables
 from restock.sources.window import shift_months
 
 
@@ -328,3 +333,64 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     last_month = dt.date(inp.end.year, inp.end.month, 1)
     return level_forecast(history_monthly(inp.sales(), inp.end), inp.plan_items(), last_month, horizon=3)
+
+
+# ---------------------------------------------------------------- ingest and stores
+
+def _out(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{output_root(spark)}/restock/{dataset_key(data_dir)}/{name}"
+
+
+def _ingest_sales(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    inp = Inputs(spark, data_dir)
+    clean, quarantine = _out(spark, data_dir, "sales"), _out(spark, data_dir, "sales_quarantine")
+    write_sales_tables(inp.table("invoice_history"), inp.table("invoice_recent"), clean, quarantine, inp.cfg)
+    return clean, quarantine
+
+
+def sales_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed sales table (by invoice month) and its quarantine; return the table."""
+    clean, _ = _ingest_sales(spark, data_dir)
+    return spark.read.parquet(clean).select(*SALES_COLUMNS)
+
+
+def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales tables and return the lines set aside for a missing or unreadable date."""
+    _, quarantine = _ingest_sales(spark, data_dir)
+    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+
+
+def item_master_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flat item table from the landed pages and return it."""
+    path = _out(spark, data_dir, "items")
+    write_item_table(Inputs(spark, data_dir).table("item_pages"), path)
+    return spark.read.parquet(path).select(*ITEM_COLUMNS)
+
+
+def po_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed order documents into the current-order table and return it."""
+    root = _out(spark, data_dir, "po_current")
+    upsert_documents(spark, root, Inputs(spark, data_dir).table("po_documents"))
+    return read_current(spark, root)
+
+
+def _run_date(inp: Inputs) -> dt.date:
+    """The plan of a window is dated the day after the window closes."""
+    return inp.end.date() + dt.timedelta(days=1)
+
+
+def plan_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the base plan under its run date and return that date's snapshot."""
+    inp = Inputs(spark, data_dir)
+    root, run_date = _out(spark, data_dir, "plan_snapshots"), _run_date(inp)
+    write_snapshot(_base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg), root, run_date)
+    return read_snapshot(spark, root, run_date)
+
+
+def plan_latest_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the latest full plan and return it as stored."""
+    inp = Inputs(spark, data_dir)
+    root = _out(spark, data_dir, "plan_latest")
+    base = _base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg)
+    write_latest(_replenishment_plan(base, inp.quote_lines(), ordered=False), root)
+    return read_latest_plan(spark, root).orderBy("item")

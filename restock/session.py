@@ -57,3 +57,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where reports that write keep their tables.
+
+    `restock.output.dir` when set, else the shared checkpoint folder, else the
+    session's warehouse folder (the cluster's location for managed tables).
+    """
+    for key in ("restock.output.dir", "spark.checkpoint.dir"):
+        v = spark.conf.get(key, None)
+        if v:
+            return v.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for a data folder, so outputs of different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

@@ -22,7 +22,7 @@ QUARANTINE_COLUMNS = ["source", "invoice_no", "customer", "item", "quantity", "a
 
 def _date_status(raw: Column, parsed: Column) -> Column:
     return (F.when(parsed.isNotNull(), F.lit("ok"))
-            .when(raw.isNull() | (F.trim(raw.cast("string")) == ""), F.lit("missing"))
+            .when(raw.isNull() | raw.cast("string").rlike(r"^\s*$"), F.lit("missing"))
             .otherwise(F.lit("unreadable")))
 
 
