@@ -13,13 +13,22 @@ def parse_day_month_year(text: Column, regex: str = DEFAULT.history_date_regex)
 
     Anything else (blank, other layouts, impossible days such as 31/02) gives null.
     """
-    parts = F.split(text, "/")
     ts = F.try_make_timestamp_ntz(
-        parts.getItem(2).cast("int"), parts.getItem(1).cast("int"), parts.getItem(0).cast("int"),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+        F.substring(text, 7, 4).cast("int"), F.substring(text, 4, 2).cast("int"),
+        F.substring(text, 1, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
     return F.when(text.rlike(regex), ts)
 
 
+def day_month_year_in_months(text: Column, start, end) -> Column:
+    """Cheap necessary test that dd/mm/yyyy text can fall in [start, end]: its mm/yyyy part is
+    one of the window's months.  Lets a window query skip parsing most out-of-window rows."""
+    months, y, m = [], start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        months.append(f"{m:02d}/{y:04d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return F.substring(text, 4, 7).isin(months)
+
+
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(ts.cast("date"), "month")

@@ -13,7 +13,7 @@ from restock.operators.orders import po_quantities
 from restock.operators.quotes import quote_lines
 from restock.sources.items import item_entries
 from restock.sources.orders import latest_documents
-from restock.sources.sales import valid_sales, window_lines
+from restock.sources.sales import extract_window_lines, valid_sales
 from restock.sources.tables import read_table
 from restock.sources.window import report_window
 
@@ -49,7 +49,8 @@ class Inputs:
         return valid_sales(self.table("invoice_history"), self.table("invoice_recent"), self.cfg)
 
     def window_lines(self) -> DataFrame:
-        return window_lines(self.sales(), self.start, self.end)
+        return extract_window_lines(self.table("invoice_history"), self.table("invoice_recent"),
+                                    self.start, self.end, self.cfg)
 
     def monthly(self, ordered: bool = False) -> DataFrame:
         return monthly_sales(self.window_lines(), ordered=ordered)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.config import DEFAULT
-from restock.functions.dates import parse_day_month_year
+from restock.functions.dates import day_month_year_in_months, parse_day_month_year
 
 SALES_COLUMNS = ["source", "invoice_no", "customer", "item", "description", "quantity",
                  "unit_price", "amount", "invoice_date", "salesperson", "posted_at"]
@@ -50,7 +50,7 @@ def checked_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT) -> DataFra
 def valid_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT) -> DataFrame:
     """Typed sales lines with a valid invoice date (the clean sales table)."""
     return (checked_sales(history, recent, cfg)
-            .where(F.col("date_status") == "ok")
+            .where(F.col("invoice_date").isNotNull())
             .select(*SALES_COLUMNS))
 
 
@@ -68,14 +68,15 @@ def window_lines(sales: DataFrame, start, end) -> DataFrame:
                        & F.col("invoice_date").between(F.lit(start), F.lit(end)))
 
 
-def recent_window_lines(history: DataFrame, recent: DataFrame, start, end, cfg=DEFAULT) -> DataFrame:
-    """Valid window lines of both extracts, with the window bound applied to the recent scan.
+def extract_window_lines(history: DataFrame, recent: DataFrame, start, end, cfg=DEFAULT) -> DataFrame:
+    """Valid window lines of both extracts, read as cheaply as the window allows.
 
-    Filtering the recent extract before the union lets the bound reach its Parquet scan.
-    History dates are text, so they can only be filtered after parsing.
+    The bounds reach the recent extract's Parquet scan; history rows whose
+    month/year text lies outside the window are dropped before their dates are
+    parsed.  Both steps only remove rows the window would remove anyway.
     """
-    lit_start, lit_end = F.lit(start), F.lit(end)
-    recent = recent.where(F.col("invoice_date").between(lit_start, lit_end))
+    history = history.where(day_month_year_in_months(F.col("invoice_date"), start, end))
+    recent = recent.where(F.col("invoice_date").between(F.lit(start), F.lit(end)))
     return window_lines(valid_sales(history, recent, cfg), start, end)
 
 
