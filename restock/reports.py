@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from restock.operators import approx, catalog_checks, plan_views, sales_analysis, timeseries
 from restock.operators import orders as order_ops
 from restock.operators.catalog import STOCK_LIST_COLUMNS
+from restock.operators.anomalies import sales_line_anomalies as _anomalies
 from restock.operators.forecast import history_monthly, level_forecast
+from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.operators.identity import item_identity_clusters as _clusters
 from restock.operators.demand import monthly_sales as _monthly_sales
 from restock.operators.metrics import add_metrics
@@ -335,6 +337,16 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_forecast(history_monthly(inp.sales(), inp.end), inp.plan_items(), last_month, horizon=3)
 
 
+def sales_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid sales line scored against its item's usual quantity, price and timing."""
+    return _anomalies(Inputs(spark, data_dir).sales())
+
+
+def item_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items clustered into demand segments by volume, variability, seasonality and returns."""
+    return _segmentation(Inputs(spark, data_dir).sales())
+
+
 # ---------------------------------------------------------------- ingest and stores
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
