@@ -20,11 +20,17 @@ def monthly_sales(lines: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy("month", "item") if ordered else out
 
 
-def item_totals(monthly: DataFrame) -> DataFrame:
-    """Per item: summed net quantity and the number of months with positive net sales."""
-    return monthly.groupBy("item").agg(
-        F.sum("quantity").alias("net_quantity"),
-        F.count_if(F.col("quantity") > 0).alias("active_months"))
+def item_totals(monthly: DataFrame, with_map: bool = False) -> DataFrame:
+    """Per item: summed net quantity and the number of months with positive net sales.
+
+    With `with_map`, the same single aggregation also builds the month -> quantity
+    map the plan shows, so the monthly table is read once for both.
+    """
+    aggs = [F.sum("quantity").alias("net_quantity"),
+            F.count_if(F.col("quantity") > 0).alias("active_months")]
+    if with_map:
+        aggs.append(F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "quantity")))).alias("monthly"))
+    return monthly.groupBy("item").agg(*aggs)
 
 
 def monthly_map(monthly: DataFrame) -> DataFrame:

@@ -17,14 +17,20 @@ def po_quantities(current: DataFrame, watchlist: DataFrame) -> DataFrame:
     return transaction_lines(watched_documents(current, watchlist)).select(*PO_QUANTITY_COLUMNS)
 
 
-def po_quantity_choices(po_qty: DataFrame) -> DataFrame:
-    """Per (item, order label): the sorted set of distinct ordered quantities, null read as 0.
+def po_quantity_choices(po_qty: DataFrame, duplicates: str = "fan_out") -> DataFrame:
+    """Per (item, order label): the quantities to show, null read as 0.
 
-    A set per order and item is bounded by the lines of one order.
+    `duplicates='fan_out'` keeps the sorted set of distinct quantities (the sheet
+    shows one row per choice); `'sum'` adds an item's lines on one order into a
+    single quantity.  A set per order and item is bounded by the lines of one order.
     """
-    return (po_qty.where(F.col("item").isNotNull())
-            .groupBy("item", "po_label")
-            .agg(F.array_sort(F.collect_set(F.coalesce(F.col("quantity"), F.lit(0.0)))).alias("qs")))
+    q = F.coalesce(F.col("quantity"), F.lit(0.0))
+    g = po_qty.where(F.col("item").isNotNull()).groupBy("item", "po_label")
+    if duplicates == "sum":
+        return g.agg(F.array(F.sum(q)).alias("qs"))
+    if duplicates != "fan_out":
+        raise ValueError(f"duplicates must be 'fan_out' or 'sum', not {duplicates!r}")
+    return g.agg(F.array_sort(F.collect_set(q)).alias("qs"))
 
 
 def po_combinations(choices: DataFrame) -> DataFrame:

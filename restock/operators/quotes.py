@@ -14,25 +14,48 @@ QUOTE_CELLS = ["Item", "Supplier", "Purchase No.", "Date", "Quantity", "Status",
                "Promised Date", "Supplier Inv No.", "Memo", "Comments", "Ship Via"]
 
 
-def quote_rows(grid: DataFrame, cfg=DEFAULT) -> DataFrame:
+def forward_fill(df: DataFrame, group: str, order: str, value: str, out: str,
+                 bucket_rows: int = 100_000) -> DataFrame:
+    """Carry the last non-null `value` down each `group` in `order` (a row number).
+
+    A segmented scan, so no group is ever processed by one task as a whole: rows
+    are cut into buckets of `bucket_rows` consecutive row numbers; each bucket's
+    last non-null value is found with a partial aggregation; those per-bucket
+    values (a table of groups x buckets, far smaller than the rows) are carried
+    forward across buckets; and each bucket fills its own rows, starting from the
+    value carried into it.
+    """
+    b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_rows)))
+    # every bucket with its own last non-null value (null when it has none)
+    last_in_bucket = b.groupBy(group, "_bucket").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_last"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_bucket.select(F.col(group).alias("_g"), F.col("_bucket").alias("_b"),
+                                  F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    within = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cond = F.col(group).eqNullSafe(F.col("_g")) & (F.col("_bucket") == F.col("_b"))
+    filled = (b.join(carry, cond, "left")
+              .withColumn(out, F.coalesce(F.last(F.col(value), ignorenulls=True).over(within), F.col("_carry"))))
+    return filled.drop("_bucket", "_carry", "_g", "_b")
+
+
+def quote_rows(grid: DataFrame, cfg=DEFAULT, bucket_rows: int = 100_000) -> DataFrame:
     """Detail rows of the banded report with the item of their band carried down.
 
     A row without a quantity is a band heading whose item is in the second cell;
     otherwise the first cell is the candidate item.  The item of a row is the last
-    candidate at or above it in the same report.  A report is bounded by its sheet
-    size, so one report per window partition is safe.
+    candidate at or above it in the same report; rows before the first candidate
+    get none.  Headings are filled before rows are filtered on status.
     """
-    body = grid.where(F.col("row_no") > cfg.quote_preamble_rows)
-    cand = F.when(F.col("c4").isNull(), F.col("c1")).otherwise(F.col("c0"))
-    w = (Window.partitionBy("report_id").orderBy("row_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = body.withColumn("item", F.last(cand, ignorenulls=True).over(w))
+    body = grid.where(F.col("row_no") > cfg.quote_preamble_rows).withColumn(
+        "_cand", F.when(F.col("c4").isNull(), F.col("c1")).otherwise(F.col("c0")))
+    filled = forward_fill(body, "report_id", "row_no", "_cand", "item", bucket_rows).drop("_cand")
     return filled.where(F.col("c5").isNotNull())
 
 
-def quote_lines(grid: DataFrame, cfg=DEFAULT) -> DataFrame:
+def quote_lines(grid: DataFrame, cfg=DEFAULT, bucket_rows: int = 100_000) -> DataFrame:
     """Tidy quote rows: report, row, item, quote label and truncated quantity."""
-    rows = quote_rows(grid, cfg)
+    rows = quote_rows(grid, cfg, bucket_rows)
     return rows.select(
         "report_id", "row_no", "item",
         quote_label(F.col("c7"), F.col("c9"), F.col("c6"), F.col("c8"), F.col("c10")).alias("quote_label"),

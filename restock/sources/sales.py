@@ -84,11 +84,14 @@ def write_sales_tables(history: DataFrame, recent: DataFrame, clean_path: str,
                        quarantine_path: str, cfg=DEFAULT) -> None:
     """Write the typed sales table (partitioned by invoice month) and its quarantine beside it.
 
-    Both writes replace earlier output; the typed table is read once and split in
-    one pass per output.
+    Both writes replace earlier output.  Rows are range-partitioned on
+    (invoice_month, invoice_no), so a month holding a large share of the lines is
+    written by several tasks while each task still writes few month folders.
     """
     clean = valid_sales(history, recent, cfg).withColumn(
         "invoice_month", F.date_format("invoice_date", "yyyy-MM"))
-    (clean.repartition("invoice_month")
-     .write.mode("overwrite").partitionBy("invoice_month").parquet(clean_path))
+    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (clean.repartitionByRange(parts, "invoice_month", "invoice_no")
+     .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
+     .partitionBy("invoice_month").parquet(clean_path))
     quarantined_sales(history, recent, cfg).write.mode("overwrite").parquet(quarantine_path)

@@ -82,3 +82,13 @@ def test_window_must_have_one_row(spark):
     d = write_folder(spark, report_window=[(dt.datetime(2021, 1, 1), dt.datetime(2021, 3, 31))] * 2)
     with pytest.raises(ReportWindowError):
         reports.monthly_sales(spark, d)
+
+
+def test_summed_order_duplicates(spark, golden):
+    from restock.plans.inputs import Inputs
+    from restock.plans.plan import base_plan
+
+    inp = Inputs(spark, golden)
+    rows = base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), po_duplicates="sum").collect()
+    got = sorted((r.item, tuple(r.po_qty.values())) for r in rows)
+    assert got == [("23-A", (12.0,)), ("23-B", (30.0,)), ("23-C", ()), ("23-D", ())]
