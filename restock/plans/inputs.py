@@ -13,7 +13,8 @@ from restock.operators.orders import po_quantities
 from restock.operators.quotes import quote_lines
 from restock.sources.items import item_entries
 from restock.sources.orders import latest_documents
-from restock.sources.sales import extract_window_lines, valid_sales
+from restock.sources.sales import (SALES_COLUMNS, extract_window_lines, read_sales_table,
+                                   table_window_lines, valid_sales)
 from restock.sources.tables import read_table
 from restock.sources.window import report_window
 
@@ -22,13 +23,16 @@ class Inputs:
     """The landed tables of one data folder plus the derived tables the plan shares.
 
     Everything is a lazy DataFrame except the report window, which is validated
-    once and turned into literal bounds.
+    once and turned into literal bounds.  With `sales_table` (the typed sales
+    table written by the ingest), sales are read from it instead of the raw
+    extracts, and window reports read only the window's month partitions.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT,
-                 window: tuple | None = None):
+                 window: tuple | None = None, sales_table: str | None = None):
         self.spark, self.data_dir, self.cfg = spark, data_dir, cfg
         self._window = window
+        self.sales_table = sales_table
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -46,9 +50,13 @@ class Inputs:
         return self.window[1]
 
     def sales(self) -> DataFrame:
+        if self.sales_table:
+            return read_sales_table(self.spark, self.sales_table).select(*SALES_COLUMNS)
         return valid_sales(self.table("invoice_history"), self.table("invoice_recent"), self.cfg)
 
     def window_lines(self) -> DataFrame:
+        if self.sales_table:
+            return table_window_lines(read_sales_table(self.spark, self.sales_table), self.start, self.end)
         return extract_window_lines(self.table("invoice_history"), self.table("invoice_recent"),
                                     self.start, self.end, self.cfg)
 

@@ -3,7 +3,8 @@
 Run with spark-submit:
 
     spark-submit -m restock.plans.job --data DIR --snapshots PATH --latest PATH \
-        --run-date 2024-09-01 [--start 2023-09-01 --end 2024-08-31] [--watchlist PATH]
+        --run-date 2024-09-01 [--start 2023-09-01 --end 2024-08-31] [--watchlist PATH] \
+        [--sales-table PATH]
 
 The report window comes from the arguments or, when absent, from the
 `report_window` control table; it is validated before anything is written.
@@ -26,8 +27,8 @@ from restock.sources.window import ReportWindowError
 class PlanInputs(Inputs):
     """Inputs with an optional watch list taken from another location."""
 
-    def __init__(self, spark, data_dir, cfg=DEFAULT, window=None, watchlist_path=None):
-        super().__init__(spark, data_dir, cfg, window)
+    def __init__(self, spark, data_dir, cfg=DEFAULT, window=None, watchlist_path=None, sales_table=None):
+        super().__init__(spark, data_dir, cfg, window, sales_table)
         self.watchlist_path = watchlist_path
 
     def table(self, name: str) -> DataFrame:
@@ -40,13 +41,13 @@ class PlanInputs(Inputs):
 
 def run(spark: SparkSession, data_dir: str, snapshot_root: str, latest_root: str, run_date: dt.date,
         window: tuple | None = None, watchlist_path: str | None = None,
-        cfg: PlanConfig = DEFAULT) -> DataFrame:
+        cfg: PlanConfig = DEFAULT, sales_table: str | None = None) -> DataFrame:
     """Build the plan, store the base plan under `run_date` and replace the latest full plan.
 
     The base plan is persisted because both outputs are computed from it.
     Returns the full plan as written.
     """
-    inp = PlanInputs(spark, data_dir, cfg, window, watchlist_path)
+    inp = PlanInputs(spark, data_dir, cfg, window, watchlist_path, sales_table)
     start, end = inp.window  # validates the window before any write
     if start > end:
         raise ReportWindowError(f"report window starts after it ends: {start} > {end}")
@@ -69,12 +70,13 @@ def main(argv=None) -> None:
     ap.add_argument("--start", type=dt.datetime.fromisoformat)
     ap.add_argument("--end", type=dt.datetime.fromisoformat)
     ap.add_argument("--watchlist", help="parquet watch list replacing the landed one")
+    ap.add_argument("--sales-table", help="typed sales table from the ingest, read instead of the extracts")
     a = ap.parse_args(argv)
     if (a.start is None) != (a.end is None):
         ap.error("give both --start and --end, or neither")
     spark = SparkSession.builder.appName("restock-plan").getOrCreate()
     window = (a.start, a.end) if a.start else None
-    run(spark, a.data, a.snapshots, a.latest, a.run_date, window, a.watchlist)
+    run(spark, a.data, a.snapshots, a.latest, a.run_date, window, a.watchlist, sales_table=a.sales_table)
 
 
 if __name__ == "__main__":

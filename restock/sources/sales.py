@@ -95,3 +95,20 @@ def write_sales_tables(history: DataFrame, recent: DataFrame, clean_path: str,
      .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("invoice_month").parquet(clean_path))
     quarantined_sales(history, recent, cfg).write.mode("overwrite").parquet(quarantine_path)
+
+
+def read_sales_table(spark, path: str) -> DataFrame:
+    """The typed sales table written by `write_sales_tables`, with its month partition column."""
+    from pyspark.sql import types as T
+
+    from restock import schemas
+
+    fields = [T.StructField("source", T.StringType())] + [
+        f for f in schemas.INVOICE_RECENT.fields] + [T.StructField("invoice_month", T.StringType())]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
+def table_window_lines(table: DataFrame, start, end) -> DataFrame:
+    """Window lines from the typed sales table; the month filter prunes partition folders."""
+    pruned = table.where(F.col("invoice_month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m")))
+    return window_lines(pruned.select(*SALES_COLUMNS), start, end)

@@ -88,3 +88,24 @@ def test_item_table_law(spark):
     d = data_dir("odd")
     total = read_table(spark, d, "item_pages").agg(F.sum("item_count")).first()[0]
     assert reports.item_master_ingest(spark, d).count() == total
+
+
+def test_plan_from_ingested_sales_table(spark, capsys):
+    from restock.plans.inputs import Inputs
+    from restock.plans.plan import base_plan
+    from restock.sources.sales import write_sales_tables
+
+    d = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="ing-")
+    raw = Inputs(spark, d)
+    write_sales_tables(raw.table("invoice_history"), raw.table("invoice_recent"), f"{out}/s", f"{out}/q")
+    typed = Inputs(spark, d, sales_table=f"{out}/s")
+    assert _rows(typed.window_lines()) == _rows(raw.window_lines())
+    assert _rows(typed.sales()) == _rows(raw.sales())
+    plan_typed = base_plan(typed.plan_items(), typed.monthly(), typed.po_quantities())
+    plan_raw = base_plan(raw.plan_items(), raw.monthly(), raw.po_quantities())
+    assert _rows(plan_typed) == _rows(plan_raw)
+    capsys.readouterr()
+    typed.window_lines().explain("formatted")
+    plan = capsys.readouterr().out
+    assert any("PartitionFilters" in ln and "invoice_month" in ln for ln in plan.splitlines())
