@@ -32,6 +32,27 @@ def item_entries(pages: DataFrame) -> DataFrame:
     return e.select(*cols)
 
 
+def read_item_responses(spark, path: str) -> DataFrame:
+    """Landed item-master responses as JSON documents (`{"Items": [...]}`, one per file or line)
+    turned into the page layout: one row per document with its items array.
+
+    `page_id` is the file path, `fetched_at` the file's modification time and
+    `sort_order` is taken from an `asc`/`desc` folder or file name when present.
+    """
+    from pyspark.sql import types as T
+
+    from restock import schemas
+
+    schema = T.StructType([T.StructField("Items", T.ArrayType(schemas.ITEM_ENTRY, True), True)])
+    docs = (spark.read.schema(schema).option("multiLine", True).json(path)
+            .select(F.input_file_name().alias("page_id"), "Items", "_metadata.file_modification_time"))
+    order = F.regexp_extract(F.col("page_id"), r"(?i)(asc|desc)", 1)
+    return docs.select(
+        "page_id", F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.lower(F.when(order != "", order)).alias("sort_order"), F.lit(1).alias("page_no"),
+        F.size("Items").alias("item_count"), F.col("Items").alias("items"))
+
+
 def write_item_table(pages: DataFrame, path: str) -> None:
     """Write the flat item table, replacing earlier output."""
     item_entries(pages).write.mode("overwrite").parquet(path)

@@ -24,6 +24,35 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return latest.select("uid", *[F.col(f"d.{c}").alias(c) for c in PO_COLUMNS if c != "uid"])
 
 
+def read_order_responses(spark, path: str) -> DataFrame:
+    """Landed purchase-order responses as JSON documents (`{"Items": [orders...]}`) in the
+    order-document layout: one row per order, fetched at the file's modification time.
+
+    A document id is derived from the file and the order's position in it, so the
+    same file read twice gives the same ids (upserts stay idempotent).
+    """
+    from pyspark.sql import types as T
+
+    line = T.StructType([T.StructField("RowID", T.LongType()), T.StructField("Type", T.StringType()),
+                         T.StructField("Description", T.StringType()), T.StructField("BillQuantity", T.DoubleType()),
+                         T.StructField("Item", T.StructType([T.StructField("Number", T.StringType()),
+                                                             T.StructField("UID", T.StringType())]))])
+    order = T.StructType([T.StructField(n, T.StringType()) for n in
+                          ["UID", "Number", "Comment", "PromisedDate", "JournalMemo", "ShippingMethod", "Status"]]
+                         + [T.StructField("Lines", T.ArrayType(line))])
+    schema = T.StructType([T.StructField("Items", T.ArrayType(order))])
+    docs = (spark.read.schema(schema).option("multiLine", True).json(path)
+            .select(F.input_file_name().alias("file"), "_metadata.file_modification_time",
+                    F.posexplode("Items").alias("pos", "o")))
+    return docs.select(
+        F.xxhash64("file", "pos").alias("doc_id"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("o.UID").alias("uid"), F.col("o.Number").alias("number"), F.col("o.Comment").alias("comment"),
+        F.col("o.PromisedDate").alias("promised_date"), F.col("o.JournalMemo").alias("journal_memo"),
+        F.col("o.ShippingMethod").alias("shipping_method"), F.col("o.Status").alias("status"),
+        F.col("o.Lines").alias("lines"))
+
+
 def watched_documents(current: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Current orders whose number equals a watch-list entry exactly (repeats count once)."""
     wanted = watchlist.select(F.col("po_number").alias("number")).where(F.col("number").isNotNull())
