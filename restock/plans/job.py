@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from restock.config import DEFAULT, PlanConfig
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan, replenishment_plan
+from restock.session import apply_cluster_defaults
 from restock.sinks.plan_store import write_latest, write_snapshot
 from restock.sources.window import ReportWindowError
 
@@ -75,6 +76,7 @@ def main(argv=None) -> None:
     if (a.start is None) != (a.end is None):
         ap.error("give both --start and --end, or neither")
     spark = SparkSession.builder.appName("restock-plan").getOrCreate()
+    apply_cluster_defaults(spark)
     window = (a.start, a.end) if a.start else None
     run(spark, a.data, a.snapshots, a.latest, a.run_date, window, a.watchlist, sales_table=a.sales_table)
 

@@ -35,6 +35,30 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+# Settings for large clusters, applied only where the submitter has not chosen a value:
+# adaptive execution sizes shuffle partitions from measured data (about 256 MB each),
+# splits skewed join partitions, and converts joins to broadcast only when the
+# measured side is under the broadcast threshold.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def apply_cluster_defaults(spark: SparkSession) -> None:
+    """Set `CLUSTER_DEFAULTS` on a running session, keeping every value set at submit time."""
+    submitted = spark.sparkContext.getConf()
+    for key, value in CLUSTER_DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 

@@ -92,7 +92,8 @@ def write_sales_tables(history: DataFrame, recent: DataFrame, clean_path: str,
         "invoice_month", F.date_format("invoice_date", "yyyy-MM"))
     parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (clean.repartitionByRange(parts, "invoice_month", "invoice_no")
-     .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("maxRecordsPerFile", 5_000_000)
      .partitionBy("invoice_month").parquet(clean_path))
     quarantined_sales(history, recent, cfg).write.mode("overwrite").parquet(quarantine_path)
 

@@ -109,3 +109,14 @@ def test_plan_from_ingested_sales_table(spark, capsys):
     typed.window_lines().explain("formatted")
     plan = capsys.readouterr().out
     assert any("PartitionFilters" in ln and "invoice_month" in ln for ln in plan.splitlines())
+
+
+def test_cluster_defaults_keep_submitted_values(spark):
+    from restock.session import CLUSTER_DEFAULTS, apply_cluster_defaults
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_cluster_defaults(spark)
+    # the test session was built with its own shuffle partition count, which must survive
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in (
+        CLUSTER_DEFAULTS["spark.sql.adaptive.advisoryPartitionSizeInBytes"], "268435456", "256m")
