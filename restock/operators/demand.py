@@ -32,8 +32,3 @@ def item_totals(monthly: DataFrame, with_map: bool = False) -> DataFrame:
         aggs.append(F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "quantity")))).alias("monthly"))
     return monthly.groupBy("item").agg(*aggs)
 
-
-def monthly_map(monthly: DataFrame) -> DataFrame:
-    """Per item, a map month -> quantity.  A map holds at most the window's months."""
-    return monthly.groupBy("item").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "quantity")))).alias("monthly"))

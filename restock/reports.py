@@ -32,7 +32,8 @@ from restock.session import dataset_key, output_root
 from restock.sinks.current_orders import read_current, upsert_documents
 from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
 from restock.sources.items import ITEM_COLUMNS, write_item_table
-from restock.sources.sales import QUARANTINE_COLUMNS, SALES_COLUMNS, write_sales_tables
+from restock.sources.sales import (QUARANTINE_COLUMNS, SALES_COLUMNS, extract_window_lines, with_line_key,
+                                   write_sales_tables)
 from restock.sources.window import shift_months
 
 
@@ -201,7 +202,10 @@ def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1% reproducible random sample of window lines for manual audit."""
-    return approx.sampled_line_audit(Inputs(spark, data_dir).window_lines(), fraction=0.01, seed=17)
+    inp = Inputs(spark, data_dir)
+    lines = extract_window_lines(with_line_key(inp.table("invoice_history")), with_line_key(inp.table("invoice_recent")),
+                                 inp.start, inp.end, inp.cfg, keep=("line_key",))
+    return approx.sampled_line_audit(lines, fraction=0.01, seed=17)
 
 
 # ---------------------------------------------------------------- item master checks

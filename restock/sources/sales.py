@@ -26,19 +26,20 @@ def _date_status(raw: Column, parsed: Column) -> Column:
             .otherwise(F.lit("unreadable")))
 
 
-def checked_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT) -> DataFrame:
+def checked_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Both extracts as one typed table with `date_status` and the raw history text.
 
     History dates are valid only as strict dd/mm/yyyy naming a real day; recent
-    dates are valid when present.  Nothing is dropped here.
+    dates are valid when present.  Nothing is dropped here.  Extra columns named
+    in `keep` (present in both inputs) are carried along.
     """
-    h = history.select(
+    h = history.select(*keep,
         F.lit("history").alias("source"), "invoice_no", "customer", "item", "description",
         "quantity", "unit_price", "amount",
         parse_day_month_year(F.col("invoice_date"), cfg.history_date_regex).alias("invoice_date"),
         "salesperson", "posted_at", F.col("invoice_date").alias("raw_date"))
     r = recent.select(
-        F.lit("recent").alias("source"), "invoice_no", "customer", "item", "description",
+        *keep, F.lit("recent").alias("source"), "invoice_no", "customer", "item", "description",
         "quantity", "unit_price", "amount", "invoice_date", "salesperson", "posted_at",
         F.lit(None).cast("string").alias("raw_date"))
     both = h.unionByName(r)
@@ -47,11 +48,11 @@ def checked_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT) -> DataFra
     return both.withColumn("date_status", _date_status(raw_for_status, F.col("invoice_date")))
 
 
-def valid_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT) -> DataFrame:
+def valid_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed sales lines with a valid invoice date (the clean sales table)."""
-    return (checked_sales(history, recent, cfg)
+    return (checked_sales(history, recent, cfg, keep)
             .where(F.col("invoice_date").isNotNull())
-            .select(*SALES_COLUMNS))
+            .select(*SALES_COLUMNS, *keep))
 
 
 def quarantined_sales(history: DataFrame, recent: DataFrame, cfg=DEFAULT) -> DataFrame:
@@ -68,7 +69,8 @@ def window_lines(sales: DataFrame, start, end) -> DataFrame:
                        & F.col("invoice_date").between(F.lit(start), F.lit(end)))
 
 
-def extract_window_lines(history: DataFrame, recent: DataFrame, start, end, cfg=DEFAULT) -> DataFrame:
+def extract_window_lines(history: DataFrame, recent: DataFrame, start, end, cfg=DEFAULT,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid window lines of both extracts, read as cheaply as the window allows.
 
     The bounds reach the recent extract's Parquet scan; history rows whose
@@ -77,7 +79,16 @@ def extract_window_lines(history: DataFrame, recent: DataFrame, start, end, cfg=
     """
     history = history.where(day_month_year_in_months(F.col("invoice_date"), start, end))
     recent = recent.where(F.col("invoice_date").between(F.lit(start), F.lit(end)))
-    return window_lines(valid_sales(history, recent, cfg), start, end)
+    return window_lines(valid_sales(history, recent, cfg, keep), start, end)
+
+
+def with_line_key(extract: DataFrame, name: str = "line_key") -> DataFrame:
+    """Add a stable identity per input line: a hash of its file name and row position.
+
+    Identical repeated lines get different keys, and the key does not depend on
+    how Spark splits or schedules the scan.
+    """
+    return extract.withColumn(name, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
 
 
 def write_sales_tables(history: DataFrame, recent: DataFrame, clean_path: str,

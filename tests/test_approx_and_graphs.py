@@ -167,3 +167,15 @@ def test_forecast_shape(spark):
     assert all(r.forecast >= 0 for r in rows)
     months = sorted({r.month for r in rows})
     assert [(m.year, m.month) for m in months] == [(2024, 9), (2024, 10), (2024, 11)]
+
+
+def test_sample_ignores_partitioning(spark):
+    d = data_dir("odd")
+    a = sorted(map(tuple, reports.sampled_line_audit(spark, d).collect()), key=repr)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        b = sorted(map(tuple, reports.sampled_line_audit(spark, d).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert a == b and len(a) > 0
