@@ -28,6 +28,7 @@ from restock.operators.quotes import quote_matrix as _quote_matrix
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan as _base_plan
 from restock.plans.plan import replenishment_plan as _replenishment_plan
+from restock.plans.plan import wide_sheet
 from restock.session import dataset_key, output_root
 from restock.sinks.current_orders import read_current, upsert_documents
 from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
@@ -84,6 +85,13 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replenishment_plan(base, inp.quote_lines())
 
 
+def plan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printed purchasing sheet: one column per order, month and quote label, zeros
+    for absent cells, ordered by item (column headers in `wide_sheet`'s legend)."""
+    sheet, _ = wide_sheet(replenishment_plan(spark, data_dir))
+    return sheet.orderBy("item")
+
+
 # ---------------------------------------------------------------- sales analyses
 
 def yearly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,25 @@ def test_wide_sheet(spark):
     assert dict(legend.collect())["po_001"] == "PO1\n x"
     with pytest.raises(ValueError):
         wide_sheet(plan, max_labels=0)
+
+
+def test_plan_sheet_matches_plan(spark):
+    from restock import reports
+    from restock.sinks.plan_store import write_sheet
+    from tests.helpers import data_dir
+
+    d = data_dir("odd")
+    plan = reports.replenishment_plan(spark, d)
+    sheet, legend = wide_sheet(plan)
+    rows = sheet.collect()
+    assert len(rows) == plan.count()
+    heads = dict(legend.collect())
+    po_cols = [c for c in sheet.columns if c.startswith("po_")]
+    by_item = {(r.item, r.stock, tuple(r[c] for c in po_cols)) for r in rows}
+    for p in plan.collect():
+        assert (p.item, p.stock, tuple(p.po_qty.get(heads[c], 0.0) for c in po_cols)) in by_item
+    out = tempfile.mkdtemp(prefix="sheet-")
+    write_sheet(sheet, legend, out)
+    back = spark.read.option("header", True).csv(f"{out}/sheet")
+    assert back.count() == len(rows) and back.columns == sheet.columns
+    assert [r.item for r in reports.plan_sheet(spark, d).collect()] == sorted(r.item for r in rows)
