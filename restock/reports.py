@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from restock.operators import approx, catalog_checks, plan_views, sales_analysis, timeseries
 from restock.operators import orders as order_ops
