@@ -74,9 +74,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` use the configured shared folder."""
+    """Make `DataFrame.checkpoint()` write to the cluster's shared folder.
+
+    Uses `spark.checkpoint.dir` when set; otherwise a `checkpoints` folder under
+    the session's output root (see `output_root`), never a machine-local temp folder.
+    """
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark, "checkpoints"))
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(root or f"{output_root(spark)}/checkpoints")
 
 
 def table_path(data_dir: str, name: str) -> str:

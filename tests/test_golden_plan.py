@@ -18,6 +18,7 @@ def cells(c1=None, c4=None, c5=None, c7="SQ-1", c8="01/04/2021", c9="01/01/2021"
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # a made-up catalogue, sales, orders and quote report for this test
     catalogue = [item("23-A", "Lamp", 25), item("23-B", "Vase", 7), item("23-C", "Tray", 4),
                  item("23-D", "Bowl", -2), item("23-E", "Mat", 9, active=False), item("23-X1", "Old", 1),
                  item("23-x2", "Older", 1)]
