@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from restock import schemas
 from restock.config import DEFAULT
 from restock.functions.dates import month_start
+from restock.sinks.fs import exists
 from restock.sources.sales import valid_sales
 from restock.streaming.keyed_table import read_table, upsert_sink
 
@@ -62,12 +64,53 @@ def item_running_totals_stream(spark: SparkSession, source: str, state_root: str
                                       "last_invoice_date timestamp_ntz, last_posted_at timestamp_ntz")
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (spills to local disk, checkpointed to the shared
+    folder) unless the session already chose a state store; large keyed state such as
+    the set of distinct lines does not fit executor memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.sparkContext.getConf().contains(key):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def _write_batch_counts(log_root: str):
+    """`foreachBatch` function appending one folder of per-line counts per micro-batch.
+
+    The folder is named by batch id and overwritten on replay, so a replayed
+    batch replaces its own counts instead of adding them twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*SALES_COLS).agg(F.count(F.lit(1)).alias("copies"))
+        counts.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:012d}")
+    return write
+
+
 def sales_dedup_stream(spark: SparkSession, source: str, state_root: str, max_files: int = 1) -> DataFrame:
-    """Each distinct line once, with the number of identical lines seen so far."""
+    """Pass each distinct recent line downstream once, and count identical copies.
+
+    Two append-only outputs, so no micro-batch rewrites earlier results:
+    `distinct/` receives each distinct line the first time it arrives (stateful
+    `dropDuplicates` into an exactly-once file sink), and `copies_log/` one folder
+    of per-line counts per micro-batch.  The returned table is the distinct lines
+    with their copies, summed over the log.
+    """
+    use_rocksdb_state(spark)
     lines = _stream(spark, source, schemas.INVOICE_RECENT, max_files)
-    agg = lines.groupBy(*SALES_COLS).agg(F.count(F.lit(1)).alias("copies"))
-    _run_upsert(agg, state_root, SALES_COLS, "sales_dedup_stream")
-    return _result(spark, state_root, schemas.INVOICE_RECENT.simpleString()[7:-1] + ", copies bigint")
+    first_seen = (lines.dropDuplicates(SALES_COLS).writeStream.queryName("sales_dedup_distinct")
+                  .outputMode("append").format("parquet").option("path", f"{state_root}/distinct")
+                  .option("checkpointLocation", f"{state_root}/checkpoint_distinct")
+                  .trigger(availableNow=True).start())
+    log_root = f"{state_root}/copies_log"
+    counted = (lines.writeStream.queryName("sales_dedup_copies").foreachBatch(_write_batch_counts(log_root))
+               .option("checkpointLocation", f"{state_root}/checkpoint_copies")
+               .trigger(availableNow=True).start())
+    first_seen.awaitTermination()
+    counted.awaitTermination()
+    schema = T.StructType(schemas.INVOICE_RECENT.fields + [T.StructField("copies", T.LongType())])
+    if not exists(spark, log_root):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(log_root)
+    return log.groupBy(*SALES_COLS).agg(F.sum("copies").alias("copies"))
 
 
 def po_current_stream(spark: SparkSession, source: str, state_root: str, max_files: int = 1) -> DataFrame:

@@ -89,3 +89,19 @@ def test_incremental_monthly_equals_batch(spark):
     jobs.incremental_monthly_sales(spark, f"{hs}/*", f"{rs}/*", state, start, end, max_files=1)
     got = jobs.incremental_monthly_sales(spark, f"{hs}/*", f"{rs}/*", state, start, end, max_files=1)
     assert canon([tuple(r) for r in got.collect()]) == want
+
+
+def test_dedup_across_restarts(spark):
+    # made-up lines: the same line lands in both runs, and twice in the second
+    a = sale("23-A", 1.0, dt.datetime(2024, 7, 1), posted=dt.datetime(2024, 7, 2))
+    b = sale("23-B", None, None, customer=None, posted=dt.datetime(2024, 7, 3))
+    df1 = spark.createDataFrame([a, b], schemas.INVOICE_RECENT)
+    df2 = spark.createDataFrame([a, a, b], schemas.INVOICE_RECENT)
+    src, state = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="st-")
+    df1.coalesce(1).write.parquet(f"{src}/1")
+    jobs.sales_dedup_stream(spark, f"{src}/*", state)
+    df2.coalesce(1).write.parquet(f"{src}/2")
+    got = jobs.sales_dedup_stream(spark, f"{src}/*", state)
+    assert sorted((r.item, r.copies) for r in got.collect()) == [("23-A", 3), ("23-B", 2)]
+    distinct = spark.read.parquet(f"{state}/distinct")
+    assert distinct.count() == 2
