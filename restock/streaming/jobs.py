@@ -150,10 +150,13 @@ def late_lines_stream(spark: SparkSession, source: str, state_root: str, grace_d
 
 def daily_sales_watermarked_stream(spark: SparkSession, source: str, state_root: str,
                                    lateness: str = "3 days", max_files: int = 1) -> DataFrame:
-    """Daily net quantity per item over invoice time; lines later than the watermark are dropped.
+    """Daily net quantity per item over invoice time, each day written once when final.
 
-    The watermark trails the latest invoice time seen by `lateness`; a line
-    whose day already fell behind it no longer changes that day.
+    The watermark trails the latest invoice time seen by `lateness`.  A day is
+    emitted (append mode, exactly-once file sink) once the watermark passes its
+    end, and its state is dropped; a line whose day is already behind the
+    watermark is too late and is dropped.  Days still open at the end of a run
+    are emitted by a later run, once newer lines move the watermark past them.
     """
     lines = (_stream(spark, source, schemas.INVOICE_RECENT, max_files)
              .where(F.col("item").isNotNull() & F.col("invoice_date").isNotNull())
@@ -162,8 +165,13 @@ def daily_sales_watermarked_stream(spark: SparkSession, source: str, state_root:
     agg = (lines.groupBy(F.window("event_time", "1 day").alias("w"), "item")
            .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"), F.count(F.lit(1)).alias("lines"))
            .select(F.col("w.start").cast("timestamp_ntz").cast("date").alias("day"), "item", "quantity", "lines"))
-    _run_upsert(agg, state_root, ["day", "item"], "daily_sales_watermarked_stream")
-    return _result(spark, state_root, "day date, item string, quantity double, lines bigint")
+    path = f"{state_root}/table"
+    q = (agg.writeStream.queryName("daily_sales_watermarked_stream").outputMode("append").format("parquet")
+         .option("path", path).option("checkpointLocation", f"{state_root}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    schema = "day date, item string, quantity double, lines bigint"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def incremental_monthly_sales(spark: SparkSession, history_source: str, recent_source: str, state_root: str,

@@ -105,3 +105,18 @@ def test_dedup_across_restarts(spark):
     assert sorted((r.item, r.copies) for r in got.collect()) == [("23-A", 3), ("23-B", 2)]
     distinct = spark.read.parquet(f"{state}/distinct")
     assert distinct.count() == 2
+
+
+def test_daily_watermark_drops_late_lines(spark):
+    # made-up lines, landed in three files: the third brings a line for a day long closed
+    day = lambda d, h=9: dt.datetime(2024, 7, d, h)
+    f1 = [sale("23-A", 1.0, day(1), posted=day(1)), sale("23-A", 2.0, day(1, 15), posted=day(1))]
+    f2 = [sale("23-A", 5.0, day(10), posted=day(10))]
+    f3 = [sale("23-A", 7.0, day(1, 20), posted=day(11)), sale("23-A", 1.0, day(20), posted=day(20))]
+    src, state = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="st-")
+    for i, rows in enumerate([f1, f2, f3]):
+        spark.createDataFrame(rows, schemas.INVOICE_RECENT).coalesce(1).write.parquet(f"{src}/{i}")
+        got = jobs.daily_sales_watermarked_stream(spark, f"{src}/*", state, lateness="3 days")
+    rows = {(r.day, r.item): (r.quantity, r.lines) for r in got.collect()}
+    assert rows[(dt.date(2024, 7, 1), "23-A")] == (3.0, 2)   # the late 7.0 never reaches a closed day
+    assert (dt.date(2024, 7, 20), "23-A") not in rows         # still open: no later line moved the watermark
