@@ -1,11 +1,12 @@
 """Every report of the library as a function of (spark, data_dir).
 
 `data_dir` is a folder holding the landed tables as `<name>.parquet`.  Each
-function reads what it needs with declared schemas and returns a lazy DataFrame;
-nothing is collected to the driver except the one-row report window.  Reports
-that write (ingest, snapshots, current-order table) put their output under the
-session's shared folder (`spark.checkpoint.dir`) and return what they wrote,
-read back.
+function reads what it needs with declared schemas and returns a lazy DataFrame.
+Only small control values reach the driver: the one-row report window, the label
+sets of the printed sheet (count-checked) and k cluster centres.  Reports that
+write (ingest, snapshots, current-order table) put their output under
+`session.output_root` (`restock.output.dir`, else `spark.checkpoint.dir`) and
+return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import approx, catalog_checks, plan_views, sales_analysis, timeseries
 from restock.operators import orders as order_ops
-from restock.operators.catalog import STOCK_LIST_COLUMNS
 from restock.operators.anomalies import sales_line_anomalies as _anomalies
+from restock.operators.catalog import STOCK_LIST_COLUMNS
+from restock.operators.demand import monthly_sales as _monthly_sales
 from restock.operators.forecast import history_monthly, level_forecast
-from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.operators.identity import item_identity_clusters as _clusters
-from restock.operators.demand import monthly_sales as _monthly_sales
 from restock.operators.metrics import add_metrics
 from restock.operators.quotes import quote_matrix as _quote_matrix
+from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan as _base_plan
 from restock.plans.plan import replenishment_plan as _replenishment_plan
