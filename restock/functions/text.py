@@ -14,16 +14,6 @@ def first_match_number(text: Column, pattern: str = DEFAULT.price_pattern) -> Co
     return F.when(text.isNotNull() & (m != ""), m.cast("double"))
 
 
-def struct_value(s: Column) -> Column:
-    """The `Value` of an optional `struct<Value string>` (null when absent)."""
-    return s.getField("Value")
-
-
-def struct_value_or(s: Column, default) -> Column:
-    """`Value` of a present struct (which may itself be null); `default` when the struct is absent."""
-    return F.when(s.isNull(), F.lit(default)).otherwise(s.getField("Value"))
-
-
 def currency_text(amount: Column) -> Column:
     """'$' followed by the shortest decimal text of the number: 12.5 -> '$12.5', 0 -> '$0.0'."""
     return F.concat(F.lit("$"), amount.cast("double").cast("string"))

@@ -59,20 +59,6 @@ def apply_cluster_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint location.
-
-    Reads `spark.checkpoint.dir` from the session (or the directory set with
-    `setCheckpointDir`); it never invents a machine-local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share")
-    root = root.rstrip("/")
-    return "/".join([root, *parts]) if parts else root
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make `DataFrame.checkpoint()` write to the cluster's shared folder.
 
