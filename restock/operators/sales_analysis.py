@@ -137,16 +137,24 @@ def late_posted_lines(sales: DataFrame, grace_days: int = 30) -> DataFrame:
                  F.max("delay_days").alias("max_delay_days")))
 
 
-def top_customers_per_item(lines: DataFrame, k: int = 3) -> DataFrame:
+def top_customers_per_item(lines: DataFrame, k: int = 3, buckets: int = 32) -> DataFrame:
     """The k customers with the largest net quantity of each item; ties at the boundary kept.
 
-    Quantities are summed per (item, customer) first, so the ranking window sees
-    one row per customer of an item, never the item's lines.
+    Quantities are summed per (item, customer) first.  Ranking is then exact in two
+    stages so that an item with very many customers is never ranked in one task:
+    customers are spread over `buckets` by a hash, each (item, bucket) keeps its own
+    top k with ties, and only those survivors are ranked per item.  A customer in an
+    item's top k is in its bucket's top k, and a customer outside it still has at
+    least k larger survivors, so the final ranks equal ranks over all customers.
     """
     per = (lines.where(F.col("customer").isNotNull()).groupBy("item", "customer")
            .agg(F.sum(_qty0()).alias("quantity")))
+    bucket = F.pmod(F.xxhash64("customer"), F.lit(buckets))
+    local = Window.partitionBy("item", "_bucket").orderBy(F.col("quantity").desc())
+    survivors = (per.withColumn("_bucket", bucket).withColumn("_r", F.rank().over(local))
+                 .where(F.col("_r") <= k).drop("_bucket", "_r"))
     w = Window.partitionBy("item").orderBy(F.col("quantity").desc())
-    return per.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    return survivors.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def running_rank(df: DataFrame, order: list[Column], value: str, parts: int) -> DataFrame:

@@ -179,3 +179,22 @@ def test_sample_ignores_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert a == b and len(a) > 0
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_top_customers_exact_for_any_bucketing(spark, buckets):
+    from restock.operators.sales_analysis import top_customers_per_item
+
+    lines = Inputs(spark, data_dir("odd")).window_lines()
+    per = defaultdict(lambda: defaultdict(float))
+    for r in lines.collect():
+        if r.customer is not None:
+            per[r.item][r.customer] += 0.0 if r.quantity is None else r.quantity
+    want = set()
+    for it, cs in per.items():
+        for c, q in cs.items():
+            rank = 1 + sum(1 for x in cs.values() if x > q)
+            if rank <= 3:
+                want.add((it, c, rank))
+    got = {(r.item, r.customer, r.rank) for r in top_customers_per_item(lines, 3, buckets).collect()}
+    assert got == want
