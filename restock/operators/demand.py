@@ -32,3 +32,23 @@ def item_totals(monthly: DataFrame, with_map: bool = False) -> DataFrame:
         aggs.append(F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "quantity")))).alias("monthly"))
     return monthly.groupBy("item").agg(*aggs)
 
+
+
+def monthly_sales_two_windows(lines: DataFrame, first: tuple, second: tuple) -> tuple[DataFrame, DataFrame]:
+    """Monthly net sales for two report windows from one pass over the lines.
+
+    `lines` must cover both windows (item present).  One aggregation keeps, per
+    (item, month), the sum and line count inside each window; each window's
+    monthly table is then the months where it had lines.
+    """
+    def inside(w):
+        return F.col("invoice_date").between(F.lit(w[0]), F.lit(w[1]))
+
+    q = F.coalesce(F.col("quantity"), F.lit(0.0))
+    both = (lines.where(inside(first) | inside(second))
+            .groupBy("item", month_start(F.col("invoice_date")).alias("month"))
+            .agg(F.sum(F.when(inside(first), q)).alias("q1"), F.count_if(inside(first)).alias("n1"),
+                 F.sum(F.when(inside(second), q)).alias("q2"), F.count_if(inside(second)).alias("n2")))
+    one = both.where(F.col("n1") > 0).select("item", "month", F.coalesce("q1", F.lit(0.0)).alias("quantity"))
+    two = both.where(F.col("n2") > 0).select("item", "month", F.coalesce("q2", F.lit(0.0)).alias("quantity"))
+    return one, two

@@ -20,7 +20,8 @@ from restock.operators import orders as order_ops
 from restock.operators.anomalies import sales_line_anomalies as _anomalies
 from restock.operators.catalog import STOCK_LIST_COLUMNS
 from restock.operators.demand import monthly_sales as _monthly_sales
-from restock.operators.forecast import history_monthly, level_forecast
+from restock.operators.demand import monthly_sales_two_windows
+from restock.operators.forecast import backtest, history_monthly, level_forecast
 from restock.operators.identity import item_identity_clusters as _clusters
 from restock.operators.metrics import add_metrics
 from restock.operators.quotes import quote_matrix as _quote_matrix
@@ -338,8 +339,10 @@ def plan_change_vs_prior_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan metrics now against the same plan on a window one month earlier."""
     inp = Inputs(spark, data_dir)
     prior_window = (shift_months(inp.start, -1), shift_months(inp.end, -1))
-    prior = Inputs(spark, data_dir, inp.cfg, window=prior_window)
-    return plan_views.plan_change(_metrics(inp), add_metrics(inp.plan_items(), prior.monthly(), inp.cfg))
+    span = Inputs(spark, data_dir, inp.cfg, window=(prior_window[0], inp.end))
+    current, prior = monthly_sales_two_windows(span.window_lines(), inp.window, prior_window)
+    items = inp.plan_items()
+    return plan_views.plan_change(add_metrics(items, current, inp.cfg), add_metrics(items, prior, inp.cfg))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,6 +352,19 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_forecast(history_monthly(inp.sales(), inp.end), inp.plan_items(), last_month, horizon=3)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the demand forecast against the active-month average.
+
+    Refits on history up to three months before the window's last month and scores
+    those three months: weighted absolute percentage error of each method.
+    """
+    inp = Inputs(spark, data_dir)
+    last_month = dt.date(inp.end.year, inp.end.month, 1)
+    ours, average = backtest(history_monthly(inp.sales(), inp.end), inp.plan_items(), last_month, horizon=3)
+    return spark.createDataFrame([(last_month, 3, ours, average)],
+                                 "last_month date, horizon int, forecast_wape double, average_wape double")
+
+
 def sales_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid sales line scored against its item's usual quantity, price and timing."""
     return _anomalies(Inputs(spark, data_dir).sales())
