@@ -53,13 +53,23 @@ def quote_rows(grid: DataFrame, cfg=DEFAULT, bucket_rows: int = 100_000) -> Data
     return filled.where(F.col("c5").isNotNull())
 
 
+def _label_and_quantity():
+    return [quote_label(F.col("c7"), F.col("c9"), F.col("c6"), F.col("c8"), F.col("c10")).alias("quote_label"),
+            truncate_long(plain_number(F.col("c4"))).alias("quantity")]
+
+
 def quote_lines(grid: DataFrame, cfg=DEFAULT, bucket_rows: int = 100_000) -> DataFrame:
     """Tidy quote rows: report, row, item, quote label and truncated quantity."""
-    rows = quote_rows(grid, cfg, bucket_rows)
-    return rows.select(
-        "report_id", "row_no", "item",
-        quote_label(F.col("c7"), F.col("c9"), F.col("c6"), F.col("c8"), F.col("c10")).alias("quote_label"),
-        truncate_long(plain_number(F.col("c4"))).alias("quantity"))
+    return quote_rows(grid, cfg, bucket_rows).select("report_id", "row_no", "item", *_label_and_quantity())
+
+
+def supplier_quote_summary(grid: DataFrame, cfg=DEFAULT, bucket_rows: int = 100_000) -> DataFrame:
+    """Per supplier code (second cell of a detail row): distinct quotes, items quoted,
+    summed truncated quantity (nulls skipped) and detail rows."""
+    rows = quote_rows(grid, cfg, bucket_rows).select(F.col("c1").alias("supplier"), "item", *_label_and_quantity())
+    return (rows.where(F.col("supplier").isNotNull()).groupBy("supplier")
+            .agg(F.countDistinct("quote_label").alias("quotes"), F.countDistinct("item").alias("items"),
+                 F.sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("lines")))
 
 
 def quote_matrix(lines: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from restock.operators.forecast import backtest, history_monthly, level_forecast
 from restock.operators.identity import item_identity_clusters as _clusters
 from restock.operators.metrics import add_metrics
 from restock.operators.quotes import quote_matrix as _quote_matrix
+from restock.operators.quotes import supplier_quote_summary as _supplier_quote_summary
 from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan as _base_plan
@@ -73,6 +74,12 @@ def quote_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quote_matrix(Inputs(spark, data_dir).quote_lines())
 
 
+def supplier_quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes, items, quantity and lines per supplier code in the quote report."""
+    inp = Inputs(spark, data_dir)
+    return _supplier_quote_summary(inp.table("quote_grid"), inp.cfg)
+
+
 def base_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchasing plan without quotes."""
     inp = Inputs(spark, data_dir)
