@@ -2,7 +2,7 @@
 
 Run with spark-submit:
 
-    spark-submit -m restock.plans.job --data DIR --snapshots PATH --latest PATH \
+    spark-submit --py-files restock.zip restock/plans/job.py --data DIR --snapshots PATH --latest PATH \
         --run-date 2024-09-01 [--start 2023-09-01 --end 2024-08-31] [--watchlist PATH] \
         [--sales-table PATH]
 
