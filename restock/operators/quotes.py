@@ -49,8 +49,15 @@ def quote_rows(grid: DataFrame, cfg=DEFAULT, bucket_rows: int = 100_000) -> Data
     """
     body = grid.where(F.col("row_no") > cfg.quote_preamble_rows).withColumn(
         "_cand", F.when(F.col("c4").isNull(), F.col("c1")).otherwise(F.col("c0")))
-    filled = forward_fill(body, "report_id", "row_no", "_cand", "item", bucket_rows).drop("_cand")
-    return filled.where(F.col("c5").isNotNull())
+    # one small aggregate decides the plan: reports that fit in one bucket are filled
+    # by a plain running window per report; longer ones by the segmented scan
+    longest = body.groupBy("report_id").count().agg(F.max("count")).first()[0] or 0
+    if longest <= bucket_rows:
+        w = Window.partitionBy("report_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        filled = body.withColumn("item", F.last("_cand", ignorenulls=True).over(w))
+    else:
+        filled = forward_fill(body, "report_id", "row_no", "_cand", "item", bucket_rows)
+    return filled.drop("_cand").where(F.col("c5").isNotNull())
 
 
 def _label_and_quantity():

@@ -20,3 +20,14 @@ def test_forward_fill_matches_sequential(spark, bucket):
             last[g] = v
         want[(g, r)] = last.get(g)
     assert got == want
+
+
+def test_quote_rows_same_for_both_fill_plans(spark):
+    from restock.operators.quotes import quote_lines
+    from restock.sources.tables import read_table
+    from tests.helpers import canon, data_dir
+
+    grid = read_table(spark, data_dir("odd"), "quote_grid")
+    simple = canon([tuple(r) for r in quote_lines(grid).collect()])
+    segmented = canon([tuple(r) for r in quote_lines(grid, bucket_rows=5).collect()])
+    assert simple == segmented
