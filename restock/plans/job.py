@@ -4,7 +4,7 @@ Run with spark-submit:
 
     spark-submit --py-files restock.zip restock/plans/job.py --data DIR --snapshots PATH --latest PATH \
         --run-date 2024-09-01 [--start 2023-09-01 --end 2024-08-31] [--watchlist PATH] \
-        [--sales-table PATH]
+        [--sales-table PATH] [--sheet PATH]
 
 The report window comes from the arguments or, when absent, from the
 `report_window` control table; it is validated before anything is written.
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restock.config import DEFAULT, PlanConfig
 from restock.plans.inputs import Inputs
-from restock.plans.plan import base_plan, replenishment_plan
+from restock.plans.plan import base_plan, replenishment_plan, wide_sheet
 from restock.session import apply_cluster_defaults
-from restock.sinks.plan_store import write_latest, write_snapshot
+from restock.sinks.plan_store import read_latest_plan, write_latest, write_sheet, write_snapshot
 from restock.sources.window import ReportWindowError
 
 
@@ -42,11 +42,13 @@ class PlanInputs(Inputs):
 
 def run(spark: SparkSession, data_dir: str, snapshot_root: str, latest_root: str, run_date: dt.date,
         window: tuple | None = None, watchlist_path: str | None = None,
-        cfg: PlanConfig = DEFAULT, sales_table: str | None = None) -> DataFrame:
+        cfg: PlanConfig = DEFAULT, sales_table: str | None = None,
+        sheet_root: str | None = None) -> DataFrame:
     """Build the plan, store the base plan under `run_date` and replace the latest full plan.
 
-    The base plan is persisted because both outputs are computed from it.
-    Returns the full plan as written.
+    The base plan is persisted because both outputs are computed from it.  With
+    `sheet_root`, the printed sheet (one column per order, month and quote label)
+    and its column legend are also written there as CSV.  Returns the full plan.
     """
     inp = PlanInputs(spark, data_dir, cfg, window, watchlist_path, sales_table)
     start, end = inp.window  # validates the window before any write
@@ -57,6 +59,9 @@ def run(spark: SparkSession, data_dir: str, snapshot_root: str, latest_root: str
         write_snapshot(base, snapshot_root, run_date)
         full = replenishment_plan(base, inp.quote_lines())
         write_latest(full, latest_root)
+        if sheet_root:
+            sheet, legend = wide_sheet(read_latest_plan(spark, latest_root))
+            write_sheet(sheet.orderBy("item"), legend, sheet_root)
     finally:
         base.unpersist()
     return full
@@ -72,13 +77,15 @@ def main(argv=None) -> None:
     ap.add_argument("--end", type=dt.datetime.fromisoformat)
     ap.add_argument("--watchlist", help="parquet watch list replacing the landed one")
     ap.add_argument("--sales-table", help="typed sales table from the ingest, read instead of the extracts")
+    ap.add_argument("--sheet", help="folder for the printed sheet and its column legend (CSV)")
     a = ap.parse_args(argv)
     if (a.start is None) != (a.end is None):
         ap.error("give both --start and --end, or neither")
     spark = SparkSession.builder.appName("restock-plan").getOrCreate()
     apply_cluster_defaults(spark)
     window = (a.start, a.end) if a.start else None
-    run(spark, a.data, a.snapshots, a.latest, a.run_date, window, a.watchlist, sales_table=a.sales_table)
+    run(spark, a.data, a.snapshots, a.latest, a.run_date, window, a.watchlist, sales_table=a.sales_table,
+        sheet_root=a.sheet)
 
 
 if __name__ == "__main__":

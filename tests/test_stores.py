@@ -58,9 +58,11 @@ def test_job_writes_both_outputs(spark):
     d = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="job-")
     run_date = dt.date(2024, 9, 1)
-    full = job.run(spark, d, f"{out}/snap", f"{out}/latest", run_date)
+    full = job.run(spark, d, f"{out}/snap", f"{out}/latest", run_date, sheet_root=f"{out}/sheet")
     assert read_snapshot(spark, f"{out}/snap", run_date).count() == reports.base_plan(spark, d).count()
     assert _rows(read_latest_plan(spark, f"{out}/latest")) == _rows(full)
+    sheet = spark.read.option("header", True).csv(f"{out}/sheet/sheet")
+    assert sheet.count() == full.count() and sheet.columns[:3] == ["item", "item_name", "stock"]
 
 
 def test_job_refuses_bad_window_before_writing(spark):
