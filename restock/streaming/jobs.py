@@ -27,9 +27,10 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def _run_upsert(agg: DataFrame, state_root: str, keys: list[str], name: str) -> None:
+def _run_upsert(agg: DataFrame, state_root: str, keys: list[str], name: str, changes: bool = False) -> None:
+    sink = upsert_sink(f"{state_root}/table", keys, f"{state_root}/changes" if changes else None)
     q = (agg.writeStream.queryName(name).outputMode("update")
-         .foreachBatch(upsert_sink(f"{state_root}/table", keys))
+         .foreachBatch(sink)
          .option("checkpointLocation", f"{state_root}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -44,12 +45,13 @@ def monthly_sales_stream(spark: SparkSession, source: str, state_root: str, max_
     """Keep net quantity and lines per (item, invoice month) current as recent lines land.
 
     No window and no lateness cut: an old, back-dated line still updates its month.
+    Every micro-batch's updated months are also emitted to `changes/batch=<id>`.
     """
     lines = _stream(spark, source, schemas.INVOICE_RECENT, max_files).where(
         F.col("item").isNotNull() & F.col("invoice_date").isNotNull())
     agg = lines.groupBy("item", month_start(F.col("invoice_date")).alias("month")).agg(
         F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"), F.count(F.lit(1)).alias("lines"))
-    _run_upsert(agg, state_root, ["item", "month"], "monthly_sales_stream")
+    _run_upsert(agg, state_root, ["item", "month"], "monthly_sales_stream", changes=True)
     return _result(spark, state_root, "item string, month date, quantity double, lines bigint")
 
 

@@ -31,10 +31,21 @@ def apply_batch(spark: SparkSession, root: str, keys: list[str], batch: DataFram
     write_version(merged, root, batch_id)
 
 
-def upsert_sink(root: str, keys: list[str]):
-    """`foreachBatch` function that upserts each micro-batch into the keyed table at `root`."""
+def upsert_sink(root: str, keys: list[str], changes_root: str | None = None):
+    """`foreachBatch` function that upserts each micro-batch into the keyed table at `root`.
+
+    With `changes_root`, the batch's changed rows are also written there as folder
+    `batch=<id>` (replaced on replay), a feed of what changed for downstream readers.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, root, keys, batch, batch_id)
+        if changes_root:
+            batch = batch.persist()
+            batch.write.mode("overwrite").parquet(f"{changes_root}/batch={batch_id:012d}")
+        try:
+            apply_batch(batch.sparkSession, root, keys, batch, batch_id)
+        finally:
+            if changes_root:
+                batch.unpersist()
     return sink
 
 

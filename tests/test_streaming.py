@@ -56,6 +56,10 @@ def test_restart_and_rerun_do_not_double_count(spark):
     got = {(r.item, r.month): (r.quantity, r.lines) for r in final.collect()}
     assert got == {("23-A", dt.date(2024, 7, 1)): (2.0, 2), ("23-B", dt.date(2024, 8, 1)): (2.0, 1),
                    ("23-A", dt.date(2023, 1, 1)): (4.0, 1)}
+    # the change feed holds each run's updated months; the back-dated month appears in the second
+    changes = spark.read.parquet(f"{state}/changes").collect()
+    assert {(r.item, r.month) for r in changes if r.batch == 1} == {
+        ("23-B", dt.date(2024, 8, 1)), ("23-A", dt.date(2023, 1, 1))}
 
 
 def test_dedup_copies(spark):
