@@ -122,3 +122,20 @@ def test_cluster_defaults_keep_submitted_values(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in (
         CLUSTER_DEFAULTS["spark.sql.adaptive.advisoryPartitionSizeInBytes"], "268435456", "256m")
+
+
+def test_sales_ingest_rerun_replaces_everything(spark):
+    from restock import schemas
+    from restock.sources.sales import read_sales_table, write_sales_tables
+    from tests.builders import sale
+
+    out = tempfile.mkdtemp(prefix="ing-")
+    empty_history = spark.createDataFrame([], schemas.INVOICE_HISTORY)
+    # made-up lines in two months, then a rerun holding only one other month
+    first = spark.createDataFrame([sale("23-A", 1.0, dt.datetime(2024, 7, 1)), sale("23-A", 2.0, dt.datetime(2024, 8, 1))],
+                                  schemas.INVOICE_RECENT)
+    second = spark.createDataFrame([sale("23-B", 5.0, dt.datetime(2024, 9, 1))], schemas.INVOICE_RECENT)
+    write_sales_tables(empty_history, first, f"{out}/s", f"{out}/q")
+    write_sales_tables(empty_history, second, f"{out}/s", f"{out}/q")
+    rows = read_sales_table(spark, f"{out}/s").collect()
+    assert [(r.item, r.invoice_month) for r in rows] == [("23-B", "2024-09")]
