@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.config import DEFAULT
+from restock.functions.dates import parse_day_month_year
 from restock.functions.numeric import truncate_long
 from restock.functions.text import plain_number, quote_label
 
@@ -91,3 +92,19 @@ def quote_map(matrix: DataFrame) -> DataFrame:
     """Per item, a map quote label -> mean quantity."""
     return matrix.groupBy("item").agg(F.map_from_entries(F.array_sort(
         F.collect_list(F.struct("quote_label", "mean_quantity")))).alias("quotes"))
+
+
+def supplier_lead_times(grid: DataFrame, cfg=DEFAULT, bucket_rows: int = 100_000) -> DataFrame:
+    """Days from quote date to promised date per supplier code and shipping method.
+
+    Detail rows whose quote date (fourth cell) and promised date (seventh cell) are
+    both valid dd/mm/yyyy dates count; `quotes` is their number, and the lead time
+    is summarised by its mean, minimum and maximum in days.
+    """
+    rows = quote_rows(grid, cfg, bucket_rows)
+    lead = F.datediff(parse_day_month_year(F.col("c6")), parse_day_month_year(F.col("c3")))
+    timed = (rows.select(F.col("c1").alias("supplier"), F.col("c10").alias("ship_via"), lead.alias("lead_days"))
+             .where(F.col("supplier").isNotNull() & F.col("lead_days").isNotNull()))
+    return timed.groupBy("supplier", "ship_via").agg(
+        F.count(F.lit(1)).alias("quotes"), F.avg("lead_days").alias("mean_lead_days"),
+        F.min("lead_days").alias("min_lead_days"), F.max("lead_days").alias("max_lead_days"))

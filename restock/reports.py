@@ -25,6 +25,7 @@ from restock.operators.forecast import backtest, history_monthly, level_forecast
 from restock.operators.identity import item_identity_clusters as _clusters
 from restock.operators.metrics import add_metrics
 from restock.operators.quotes import quote_matrix as _quote_matrix
+from restock.operators.quotes import supplier_lead_times as _supplier_lead_times
 from restock.operators.quotes import supplier_quote_summary as _supplier_quote_summary
 from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.plans.inputs import Inputs
@@ -80,6 +81,12 @@ def supplier_quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _supplier_quote_summary(inp.table("quote_grid"), inp.cfg)
 
 
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from quote date to promised date per supplier code and shipping method."""
+    inp = Inputs(spark, data_dir)
+    return _supplier_lead_times(inp.table("quote_grid"), inp.cfg)
+
+
 def base_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchasing plan without quotes."""
     inp = Inputs(spark, data_dir)
