@@ -98,14 +98,32 @@ def item_key_variants(sales: DataFrame, entries: DataFrame) -> DataFrame:
             .select("item", "master_numbers", "lines"))
 
 
+def candidate_groups(df: DataFrame, cols: list[str], keep_hash, **counts) -> DataFrame:
+    """Rows of `df` that may belong to a group of identical `cols` values satisfying a test.
+
+    Phase one shuffles only a 64-bit hash of the columns with the requested counts
+    (`name=condition` pairs) and keeps the hashes `keep_hash(counts)` accepts.  Rows
+    with those hashes are returned for exact grouping on the full columns, so hash
+    collisions only add candidates and never change a result, while the full lines
+    cross the network only when they may be in a qualifying group.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*cols))
+    per_hash = hashed.groupBy("_h").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    keep = per_hash.where(keep_hash(per_hash)).select("_h")
+    return hashed.join(keep, "_h", "left_semi").drop("_h")
+
+
 def extract_overlap_lines(sales: DataFrame) -> DataFrame:
     """Lines present in both extracts (counted twice when appended), per invoice month.
 
     Lines are grouped on every column but the source; each group's overlap is the
-    smaller of its copies in the two extracts.
+    smaller of its copies in the two extracts.  Only lines whose hash occurs in
+    both extracts are grouped on their full columns.
     """
-    cols = [c for c in RAW_SALES_COLUMNS]
-    g = (sales.groupBy(*cols)
+    cols = list(RAW_SALES_COLUMNS)
+    cand = candidate_groups(sales, cols, lambda g: (g["h"] > 0) & (g["r"] > 0),
+                            h=F.col("source") == "history", r=F.col("source") == "recent")
+    g = (cand.groupBy(*cols)
          .agg(F.count_if(F.col("source") == "history").alias("h"),
               F.count_if(F.col("source") == "recent").alias("r"))
          .withColumn("overlap", F.least("h", "r"))
@@ -124,8 +142,9 @@ def duplicate_sales_lines(history: DataFrame, recent: DataFrame) -> DataFrame:
                       F.lit(None).cast("string").alias("history_date"),
                       F.col("invoice_date").alias("recent_date"), "salesperson", "posted_at")
     cols = h.columns
-    return (h.unionByName(r).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    both = h.unionByName(r)
+    cand = candidate_groups(both, cols, lambda g: g["n"] > 1, n=F.lit(True))
+    return cand.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def late_posted_lines(sales: DataFrame, grace_days: int = 30) -> DataFrame:
