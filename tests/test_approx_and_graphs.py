@@ -198,3 +198,18 @@ def test_top_customers_exact_for_any_bucketing(spark, buckets):
                 want.add((it, c, rank))
     got = {(r.item, r.customer, r.rank) for r in top_customers_per_item(lines, 3, buckets).collect()}
     assert got == want
+
+
+def test_candidate_groups_is_exact(spark):
+    """Two-phase grouping: keeping every hash gives every row back; the exact result is unchanged."""
+    from pyspark.sql import functions as F
+
+    from restock.operators.sales_analysis import candidate_groups
+
+    # made-up rows with nulls in different positions (they hash alike by design)
+    df = spark.createDataFrame([("a", None, 1), (None, "a", 1), ("a", None, 1), ("b", "b", 2)], "x string, y string, n int")
+    all_rows = candidate_groups(df, ["x", "y", "n"], lambda g: g["c"] > 0, c=F.lit(True))
+    assert sorted(map(tuple, all_rows.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    repeated = candidate_groups(df, ["x", "y", "n"], lambda g: g["c"] > 1, c=F.lit(True))
+    exact = repeated.groupBy("x", "y", "n").count().where("count > 1").collect()
+    assert [tuple(r) for r in exact] == [("a", None, 1, 2)]
