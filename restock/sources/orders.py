@@ -42,7 +42,7 @@ def read_order_responses(spark, path: str) -> DataFrame:
                          + [T.StructField("Lines", T.ArrayType(line))])
     schema = T.StructType([T.StructField("Items", T.ArrayType(order))])
     docs = (spark.read.schema(schema).option("multiLine", True).json(path)
-            .select(F.input_file_name().alias("file"), "_metadata.file_modification_time",
+            .select(F.col("_metadata.file_path").alias("file"), "_metadata.file_modification_time",
                     F.posexplode("Items").alias("pos", "o")))
     return docs.select(
         F.xxhash64("file", "pos").alias("doc_id"),
