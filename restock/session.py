@@ -8,8 +8,9 @@ lineage or keep state put it there.  `local_session` is for laptops and tests.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -60,16 +61,24 @@ def apply_cluster_defaults(spark: SparkSession) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` write to the cluster's shared folder.
-
-    Uses `spark.checkpoint.dir` when set; otherwise a `checkpoints` folder under
-    the session's output root (see `output_root`), never a machine-local temp folder.
-    """
+    """Make `DataFrame.checkpoint()` write to the cluster's shared folder (see `output_root`)."""
     if not spark.sparkContext.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
         spark.sparkContext.setCheckpointDir(root or f"{output_root(spark)}/checkpoints")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table once into the shared folder and read it back.
+
+    Later steps then read files that every executor reaches, instead of repeating the
+    work before them.  Each call writes a new folder, which stays until the shared
+    folder is emptied.
+    """
+    path = f"{output_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -77,13 +86,16 @@ def table_path(data_dir: str, name: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where reports that write keep their tables.
 
-    `restock.output.dir` when set, else the shared checkpoint folder, else the
-    session's warehouse folder (the cluster's location for managed tables).
+    `restock.output.dir` when set, else the shared checkpoint folder.  With neither
+    set, a session on one machine uses its warehouse folder; on a cluster that folder
+    may be local to each machine, so a setting is required.
     """
     for key in ("restock.output.dir", "spark.checkpoint.dir"):
         v = spark.conf.get(key, None)
         if v:
             return v.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set restock.output.dir or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
