@@ -5,11 +5,12 @@ value with a probability equal to the similarity of their shingle sets.  The sig
 is split into chunks.  If two signatures differ in fewer than 2 * CHUNKS values, some
 chunk differs in one value at most (pigeonhole), so joining on every chunk with each of
 its values left out in turn finds every such pair.  At a similarity of 0.85 a pair is
-missed with a probability of about 1 in 50,000, at 0.8 of about 1 in 3,000.  Each link
-is confirmed on the full shingle sets.
+missed with a probability of about 1 in 25,000, at 0.8 of about 1 in 1,000.
 
-Equal sets are merged first.  Documents that share a chunk are compared with the first
-of them; further pairs are compared only where that left them in different components.
+Equal sets are merged first.  Documents that lead to each other through shared chunks
+form a neighbourhood, and each link within it is decided on the full shingle sets.  Large
+neighbourhoods are cut into blocks of bounded size that meet two by two, so no pair is
+left out, none is ever written down, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.llm.columns import LOWER, flat, mix, shingle_hashes, slices, span_hashes, words
 from restock.operators.components import connected_components
 from restock.session import stored
 
-CHUNKS = 6
-CHUNK_SYMBOLS = 5
+CHUNKS = 8
+CHUNK_SYMBOLS = 7
+BLOCK_SHINGLES = 250_000
 _ODD = mix(np.arange(1, 2 * CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)).reshape(2, -1) | np.uint64(1)
 
 
@@ -45,24 +47,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     signed = stored(_signatures(docs, shingle))
     unique = (signed.where("n > 0 and id is not null").groupBy("set_id")
               .agg(F.min(F.struct("id", "n", "keys")).alias("r")).select("set_id", "r.*"))
-    keyed = unique.select("id", "n", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
-    stars = keyed.join(buckets, "key").select("id", "n", F.col("first.id").alias("id2"), F.col("first.n").alias("n2"))
-    links = stored(_confirmed(docs, stars, shingle, percent))
-    found = connected_components(links, "id", "id2")
-
-    # Pairs that share a chunk, stand in different components and haven't been compared yet.
-    labelled = (keyed.join(buckets.where("size > 2").select("key", F.col("first.id").alias("first")), "key").where("id != first")
-                .join(found.withColumnRenamed("node", "id"), "id", "left")
-                .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = stored(labelled.join(split.select("key"), "key"))
-    rest = (open_rows.join(open_rows.select("key", F.col("id").alias("id2"), F.col("n").alias("n2"),
-                                            F.col("component").alias("component2")), "key")
-            .where("component < component2").where(_sizes_allow(percent)).select("id", "n", "id2", "n2"))
-    more = stored(_confirmed(docs, rest, shingle, percent))
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more), "id", "id2")
+    near = _neighbourhoods(unique.select("id", F.explode("keys").alias("key")))
+    members = stored(unique.select("id", "n").join(near.withColumnRenamed("node", "id"), "id"))
+    sets = _shingle_sets(docs.join(members, "id", "left_semi").dropDuplicates(["id"]), shingle)
+    links = (_meetings(members, percent).join(sets, "id").groupBy("component", "meeting")
+             .applyInArrow(lambda table: _links(table, percent), "a long, b long"))
+    found = connected_components(links)
 
     # From each set to its documents.
     groups = (unique.select("set_id", F.col("id").alias("node")).join(found, "node", "left")
@@ -72,32 +62,80 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
                     F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")))
 
 
-def _sizes_allow(percent: int):
-    return F.expr(f"100 * least(n, n2) >= {percent} * greatest(n, n2)")
+def _neighbourhoods(keyed: DataFrame) -> DataFrame:
+    """Components of the documents that share join keys, as (node, component)."""
+    first = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    return connected_components(keyed.join(first, "key").where("id != first").select("id", "first"), "id", "first")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (id, id2) whose full shingle sets are similar enough."""
-    pairs = stored(pairs.where("id != id2").where(_sizes_allow(percent)).select("id", "id2").distinct())
-    wanted = pairs.select("id").union(pairs.select("id2")).distinct()
-    sets = _shingle_sets(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), shingle)
-    both = (pairs.join(sets, "id")
-            .join(sets.select(F.col("id").alias("id2"), F.col("shingles").alias("shingles2")), "id2"))
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """Which sets have to meet, as (id, component, meeting, side).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [_similar(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
-                    for x, y in zip(batch.column("shingles"), batch.column("shingles2"))]
-            yield batch.select(["id", "id2"]).filter(pa.array(keep, pa.bool_()))
-
-    return both.select("id", "id2", "shingles", "shingles2").mapInArrow(run, "id long, id2 long")
-
-
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    common = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * common >= percent * (len(both) - common)
+    A small neighbourhood is one meeting.  A large one is cut by set size into classes so
+    that only sets of the same class or of neighbouring ones can be similar enough, and each
+    class into blocks; every two blocks that may hold similar sets meet once, on two sides.
+    """
+    grade = F.floor(F.log(F.col("n")) / F.log(F.lit(max(1.05, 100 / percent)))).cast("int")
+    members = members.withColumn("grade", grade)
+    graded = members.groupBy("component", "grade").agg(F.sum("n").alias("total"))
+    blocks = F.map_from_entries(F.collect_list(F.struct("grade", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))))
+    # Set sizes give a neighbourhood a few dozen classes at most.
+    plan = graded.groupBy("component").agg(blocks.alias("blocks"), (F.sum("total") <= BLOCK_SHINGLES).alias("small"))
+    own = F.struct(F.col("grade").alias("g"), F.pmod(F.xxhash64("id"), F.col("blocks")[F.col("grade")]).cast("int").alias("b"))
+
+    def others(step: int) -> Column:
+        at = F.col("grade") + step
+        count = F.coalesce(F.try_element_at("blocks", at), F.lit(0))
+        return F.transform(F.filter(F.sequence(F.lit(0), count), lambda b: b < count),
+                           lambda b: F.struct(at.alias("g"), b.alias("b")))
+
+    placed = members.join(plan, "component").withColumn("own", own)
+    meetings = F.when(F.col("small"), F.array(F.struct(F.lit("all").alias("meeting"), F.lit(0).alias("side")))).otherwise(
+        F.transform(F.concat(others(-1), others(0), others(1)), lambda x: F.struct(
+            F.concat_ws(" ", F.least("own", x).cast("string"), F.greatest("own", x).cast("string")).alias("meeting"),
+            (F.col("own") > x).cast("int").alias("side"))))
+    return placed.select("id", "component", F.explode(meetings).alias("m")).select("id", "component", "m.*")
+
+
+def _links(table: pa.Table, percent: int) -> pa.Table:
+    """Links that connect all similar sets of a meeting: each set with the first one that it leads to."""
+    ids, sides = table.column("id").to_numpy(), table.column("side").to_numpy()
+    order = np.lexsort([ids, sides])
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+    sets, ids, sides = [sets[i] for i in order], ids[order], sides[order]
+    similar = similar_sets(sets, percent)
+    if sides.any():
+        # Each block meets itself elsewhere.
+        similar &= sides[:, None] != sides[None, :]
+    label, before = np.arange(len(ids)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.minimum(label, np.where(similar, label[None, :], len(ids)).min(axis=1))
+        label = label[label]
+    linked = label != np.arange(len(ids))
+    return pa.table({"a": ids[linked], "b": ids[label[linked]]})
+
+
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every two sets, whether 100 * intersection >= percent * union."""
+    sizes = np.array([len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    # Shingles of one set only are in no intersection.
+    shared = np.flatnonzero(count > 1)
+    place = np.full(len(count), -1)
+    place[shared] = np.arange(len(shared))
+    row, column = row[place[column] >= 0], place[column][place[column] >= 0]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    width = max(64, (8 << 20) // len(sets))
+    for start in range(0, len(shared), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(sets), min(width, len(shared) - start)), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        common += held @ held.T
+    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common.astype(np.float64))
 
 
 def sets_of(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
