@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import (bpe, decontamination, exact_search, language, near_duplicates, pseudonyms, token_files,
-                         toxicity, web_archives)
+from restock.llm import (bpe, decontamination, exact_search, language, near_duplicates, pseudonyms, repeated_passages,
+                         token_files, toxicity, web_archives)
 from restock.session import output_root, table_path
 
 END_OF_TEXT = 2
@@ -37,6 +37,14 @@ def pseudonym_secret() -> str:
     return os.environ.get("PSEUDONYM_SECRET", "only for trials")
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes that an earlier one holds."""
+    found = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"), 50)
+    return found.select("doc_id", F.length("text_bytes").cast("long").alias("n_bytes"),
+                        (F.length("text_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of them is held out from training."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
