@@ -45,7 +45,7 @@ class LanguageModel:
         data, first = letters(column)
         sizes = np.diff(first)
         total = np.zeros((len(sizes), len(self.languages)))
-        if not len(data):
+        if not len(data) or not self.languages:
             return total
         now, width = self.symbols[data], self.costs.shape[1]
         place = np.arange(len(data)) - np.repeat(first[:-1], sizes)
