@@ -70,7 +70,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         data = found.select("y", F.array_intersect("words", known).alias("words")).collect()
     finally:
         found.unpersist()
-    x = np.zeros((len(data), len(place)), np.float32)
+    x = np.zeros((len(data), len(place) + 1), bool)
+    x[:, -1] = True
     swaps = np.zeros((len(place), len(place)))
     for i, row in enumerate(data):
         x[i, [place[w] for w in row.words]] = 1
@@ -129,17 +130,28 @@ def _swaps(present: set[str], place: dict[str, int]) -> Iterator[np.ndarray]:
 
 
 def _train(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, ridge: float = 0.1) -> tuple[np.ndarray, float]:
-    """Newton's method for logistic loss + ridge * |w|^2 / 2 + w' penalty w / 2; the offset is free."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Newton's method for logistic loss + ridge * |w|^2 / 2 + w' penalty w / 2; the last column's weight is free.
+
+    The rows are turned into numbers a part at a time, which keeps the memory small.
+    """
     fixed = np.zeros((x.shape[1],) * 2)
     fixed[:-1, :-1] = penalty + ridge * np.eye(len(penalty))
     fixed[-1, -1] = 1e-3
-    loss = lambda w: np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w)).sum() + w @ fixed @ w / 2
+    parts = [slice(i, i + 2_000) for i in range(0, len(x), 2_000)]
+    sign = np.where(y == 1, -1, 1)
+
+    def loss(w: np.ndarray) -> float:
+        return sum(np.logaddexp(0, sign[i] * (x[i] @ w)).sum() for i in parts) + w @ fixed @ w / 2
+
     w = np.zeros(x.shape[1])
     for _ in range(50):
-        p = _sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None].astype(np.float32)).T @ x + fixed, x.T @ (p - y) + fixed @ w)
-        size = 1.0
+        slope, curve = fixed @ w, fixed.copy()
+        for i in parts:
+            rows = x[i].astype(np.float32)
+            p = _sigmoid(rows @ w)
+            slope += (p - y[i]) @ rows
+            curve += (rows * (p * (1 - p))[:, None].astype(np.float32)).T @ rows
+        step, size = np.linalg.solve(curve, slope), 1.0
         while size > 1e-6 and loss(w - size * step) > loss(w):
             size /= 2
         w = w - size * step
