@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restock.session import ensure_checkpoint_dir
+from restock.operators.components import connected_components
 
 
 def identity_links(entries: DataFrame) -> DataFrame:
@@ -18,34 +18,16 @@ def identity_links(entries: DataFrame) -> DataFrame:
     return uid.unionByName(bar).distinct()
 
 
-def connected_numbers(links: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_numbers(links: DataFrame) -> DataFrame:
     """Label every number with the smallest number of its connected component.
 
-    Min-label propagation on the bipartite number-key graph: each round a key
-    takes the smallest label of its numbers, and each number the smallest label
-    of its keys.  Every round is two partial aggregations and one join on the
-    key; rounds stop when no label changes.  Lineage is cut with `checkpoint()`
-    into the shared checkpoint folder every few rounds.
+    All numbers of a key are linked to the smallest of them, which connects the same
+    numbers as linking each two would.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = links.checkpoint()
-    labels = links.select("number").distinct().withColumn("label", F.col("number"))
-    previous = None
-    for i in range(max_rounds):
-        key_min = links.join(labels, "number").groupBy("key").agg(F.min("label").alias("klabel"))
-        step = (links.join(key_min, "key").groupBy("number").agg(F.min("klabel").alias("nl"))
-                .join(labels, "number")
-                .select("number", F.least("label", "nl").alias("label"),
-                        (F.col("nl") < F.col("label")).alias("moved")))
-        step = step.checkpoint() if i % checkpoint_every == checkpoint_every - 1 else step.persist()
-        changed = step.where("moved").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = step
-        labels = step.select("number", "label")
-        if changed == 0:
-            break
-    return labels
+    first = links.groupBy("key").agg(F.min("number").alias("first"))
+    found = connected_components(links.join(first, "key").select("number", "first"), "number", "first")
+    return (links.select("number").distinct().join(found.withColumnRenamed("node", "number"), "number", "left")
+            .select("number", F.coalesce("component", "number").alias("label")))
 
 
 def item_identity_clusters(entries: DataFrame) -> DataFrame:

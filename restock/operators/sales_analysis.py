@@ -89,10 +89,11 @@ def key_form(c: Column) -> Column:
 def item_key_variants(sales: DataFrame, entries: DataFrame) -> DataFrame:
     """Sales item texts that miss the master only by case or surrounding blanks."""
     numbers = entries.select("number").where(F.col("number").isNotNull()).distinct()
-    texts = (sales.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("lines"))
+    texts = (sales.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("lines"), F.max("item").alias("text"))
              .join(numbers.withColumnRenamed("number", "item"), "item", "left_anti"))
     loose = numbers.select("number", key_form(F.col("number")).alias("k"))
-    return (texts.withColumn("k", key_form(F.col("item"))).join(loose, "k")
+    # The key comes from an aggregate, so that it is made once for each text and not for each line.
+    return (texts.withColumn("k", key_form(F.col("text"))).join(loose, "k")
             .groupBy("item", "lines")
             .agg(F.array_sort(F.collect_set("number")).alias("master_numbers"))
             .select("item", "master_numbers", "lines"))

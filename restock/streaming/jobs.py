@@ -154,7 +154,9 @@ def daily_sales_watermarked_stream(spark: SparkSession, source: str, state_root:
                                    lateness: str = "3 days", max_files: int = 1) -> DataFrame:
     """Daily net quantity per item over invoice time, each day written once when final.
 
-    The watermark trails the latest invoice time seen by `lateness`.  A day is
+    A line's event time is its invoice time, or the time it was recorded if that is
+    earlier, so a date mistyped into the future doesn't close the days before it.  The
+    watermark trails the latest event time seen by `lateness`.  A day is
     emitted (append mode, exactly-once file sink) once the watermark passes its
     end, and its state is dropped; a line whose day is already behind the
     watermark is too late and is dropped.  Days still open at the end of a run
@@ -162,11 +164,12 @@ def daily_sales_watermarked_stream(spark: SparkSession, source: str, state_root:
     """
     lines = (_stream(spark, source, schemas.INVOICE_RECENT, max_files)
              .where(F.col("item").isNotNull() & F.col("invoice_date").isNotNull())
-             .withColumn("event_time", F.col("invoice_date").cast("timestamp"))
+             .withColumn("event_time", F.least("invoice_date", "posted_at").cast("timestamp"))
+             .withColumn("day", F.col("invoice_date").cast("date"))
              .withWatermark("event_time", lateness))
-    agg = (lines.groupBy(F.window("event_time", "1 day").alias("w"), "item")
+    agg = (lines.groupBy(F.window("event_time", "1 day"), "day", "item")
            .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"), F.count(F.lit(1)).alias("lines"))
-           .select(F.col("w.start").cast("timestamp_ntz").cast("date").alias("day"), "item", "quantity", "lines"))
+           .select("day", "item", "quantity", "lines"))
     path = f"{state_root}/table"
     q = (agg.writeStream.queryName("daily_sales_watermarked_stream").outputMode("append").format("parquet")
          .option("path", path).option("checkpointLocation", f"{state_root}/checkpoint")
