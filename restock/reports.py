@@ -14,10 +14,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from restock.operators import approx, catalog_checks, plan_views, sales_analysis, timeseries
+from restock.operators import approx, buying, catalog_checks, corrections, plan_views, sales_analysis, timeseries
 from restock.operators import orders as order_ops
 from restock.operators.anomalies import sales_line_anomalies as _anomalies
+from restock.operators.baskets import items_bought_together as _items_bought_together
 from restock.operators.catalog import STOCK_LIST_COLUMNS
 from restock.operators.demand import monthly_sales as _monthly_sales
 from restock.operators.demand import monthly_sales_two_windows
@@ -27,6 +29,7 @@ from restock.operators.metrics import add_metrics
 from restock.operators.quotes import quote_matrix as _quote_matrix
 from restock.operators.quotes import supplier_lead_times as _supplier_lead_times
 from restock.operators.quotes import supplier_quote_summary as _supplier_quote_summary
+from restock.operators.replay import reorder_rule_replay as _reorder_rule_replay
 from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan as _base_plan
@@ -35,6 +38,7 @@ from restock.plans.plan import wide_sheet
 from restock.session import dataset_key, output_root
 from restock.sinks.current_orders import read_current, upsert_documents
 from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
+from restock.sinks.versioned import read_latest, write_version
 from restock.sources.items import ITEM_COLUMNS, write_item_table
 from restock.sources.sales import (QUARANTINE_COLUMNS, SALES_COLUMNS, extract_window_lines, with_line_key,
                                    write_sales_tables)
@@ -177,6 +181,11 @@ def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_analysis.abc_classification(Inputs(spark, data_dir).window_lines())
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items on at least five common invoices, and more often than chance."""
+    return _items_bought_together(Inputs(spark, data_dir).window_lines(), min_invoices=5)
+
+
 # ---------------------------------------------------------------- time series
 
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +327,19 @@ def net_reorder_qty(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_views.net_reorder_qty(_metrics(inp), order_ops.po_incoming_by_item(inp.current_orders()))
 
 
+def lead_time_reorder_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder quantity that also covers each item's quoted lead time."""
+    inp = Inputs(spark, data_dir)
+    return buying.lead_time_reorder_qty(_metrics(inp), buying.item_lead_days(inp.table("quote_grid"), inp.cfg),
+                                        order_ops.po_incoming_by_item(inp.current_orders()))
+
+
+def reorder_rule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stockouts and stock that the reorder rule would have caused, with deliveries after two months."""
+    inp = Inputs(spark, data_dir)
+    return _reorder_rule_replay(history_monthly(inp.sales(), inp.end), inp.plan_items(), inp.end, lead_months=2)
+
+
 def stockout_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan items whose stock covers less than one month of average demand."""
     return plan_views.stockout_items(_metrics(Inputs(spark, data_dir)), cover=1.0)
@@ -414,6 +436,23 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
+def corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales table for planning, without double lines and misspelt items, and return it."""
+    inp, root = Inputs(spark, data_dir), _out(spark, data_dir, "corrected_sales")
+    write_version(corrections.corrected_sales(inp.sales(), inp.entries()), root)
+    return read_latest(spark, root)
+
+
+def draft_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one draft order per supplier, and apart from them what the buyer has to place by hand."""
+    inp, root = Inputs(spark, data_dir), _out(spark, data_dir, "draft_orders")
+    drafts = buying.draft_purchase_orders(net_reorder_qty(spark, data_dir),
+                                          buying.latest_suppliers(inp.table("quote_grid"), inp.cfg))
+    write_version(drafts.withColumn("order", F.coalesce(F.concat(F.lit("for "), "supplier"), F.lit("by hand"))), root,
+                  partition_by=("order",))
+    return read_latest(spark, root, drafts.schema).select(*buying.DRAFT_COLUMNS)
+
+
 def item_master_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat item table from the landed pages and return it."""
     path = _out(spark, data_dir, "items")
