@@ -12,7 +12,7 @@ from restock.operators.demand import monthly_sales
 from restock.operators.orders import po_quantities
 from restock.operators.quotes import quote_lines
 from restock.sources.items import item_entries
-from restock.sources.orders import latest_documents
+from restock.sources.orders import latest_documents, order_headers, watched_documents
 from restock.sources.sales import (SALES_COLUMNS, extract_window_lines, read_sales_table,
                                    table_window_lines, valid_sales)
 from restock.sources.tables import read_table
@@ -78,5 +78,9 @@ class Inputs:
     def po_quantities(self) -> DataFrame:
         return po_quantities(self.current_orders(), self.table("po_watchlist"))
 
+    def order_labels(self) -> DataFrame:
+        """The printed header of every watch-listed order, with or without item lines."""
+        return order_headers(watched_documents(self.current_orders(), self.table("po_watchlist")))
+
     def quote_lines(self) -> DataFrame:
         return quote_lines(self.table("quote_grid"), self.cfg)

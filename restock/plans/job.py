@@ -60,7 +60,8 @@ def run(spark: SparkSession, data_dir: str, snapshot_root: str, latest_root: str
         full = replenishment_plan(base, inp.quote_lines())
         write_latest(full, latest_root)
         if sheet_root:
-            sheet, legend = wide_sheet(read_latest_plan(spark, latest_root))
+            sheet, legend = wide_sheet(read_latest_plan(spark, latest_root), inp.order_labels(),
+                                       inp.quote_lines().select("quote_label"))
             write_sheet(sheet.orderBy("item"), legend, sheet_root)
     finally:
         base.unpersist()

@@ -34,7 +34,7 @@ from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.plans.inputs import Inputs
 from restock.plans.plan import base_plan as _base_plan
 from restock.plans.plan import replenishment_plan as _replenishment_plan
-from restock.plans.plan import wide_sheet
+from restock.plans.plan import sheet_cells
 from restock.session import dataset_key, output_root
 from restock.sinks.current_orders import read_current, upsert_documents
 from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
@@ -105,10 +105,8 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The printed purchasing sheet: one column per order, month and quote label, zeros
-    for absent cells, ordered by item (column headers in `wide_sheet`'s legend)."""
-    sheet, _ = wide_sheet(replenishment_plan(spark, data_dir))
-    return sheet.orderBy("item")
+    """The printed purchasing sheet in long form: every filled cell with its printed header."""
+    return sheet_cells(replenishment_plan(spark, data_dir))
 
 
 # ---------------------------------------------------------------- sales analyses

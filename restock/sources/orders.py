@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.text import po_label
@@ -59,6 +59,16 @@ def watched_documents(current: DataFrame, watchlist: DataFrame) -> DataFrame:
     return current.join(wanted, "number", "left_semi")
 
 
+def _label() -> Column:
+    return po_label(F.col("number"), F.col("comment"), F.col("promised_date"),
+                    F.col("journal_memo"), F.col("shipping_method")).alias("po_label")
+
+
+def order_headers(orders: DataFrame) -> DataFrame:
+    """The label of each order as the report header prints it."""
+    return orders.select(_label())
+
+
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per line of each order, with its header fields kept alongside."""
     return orders.select(
@@ -71,8 +81,7 @@ def transaction_lines(orders: DataFrame) -> DataFrame:
     lines = order_lines(orders).where(F.col("line.Type") == "Transaction")
     return lines.select(
         "uid", F.col("number").alias("po_number"),
-        po_label(F.col("number"), F.col("comment"), F.col("promised_date"),
-                 F.col("journal_memo"), F.col("shipping_method")).alias("po_label"),
+        _label(),
         F.col("line.RowID").alias("row_id"), F.col("line.Item.Number").alias("item"),
         F.col("line.BillQuantity").alias("quantity"), "status", "promised_date",
         "shipping_method")

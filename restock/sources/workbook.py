@@ -1,18 +1,21 @@
 """Bulk ingestion of spreadsheet workbooks (.xlsx) into a grid table.
 
-Each workbook is read whole by one task (`binaryFile`), its first worksheet
-decoded with the standard library (an .xlsx file is a zip of XML parts), and
-emitted as rows of (report_id, row_no, c0 .. c{n-1}) with cell text.  Row numbers
+Each workbook is read by one task (`binaryFile`), one of its sheets decoded row by
+row with the standard library (an .xlsx file is a zip of XML parts), and emitted as
+rows of (report_id, row_no, c0 .. c{n-1}, more) with cell text.  Row numbers
 are the sheet's own, so the order that gives the report its meaning survives.
 Work is parallel across files; convert a folder once and query the table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -22,12 +25,14 @@ from pyspark.sql import types as T
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+ROWS_AT_ONCE = 10_000
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
 
 def grid_schema(n_cols: int) -> T.StructType:
     return T.StructType([T.StructField("report_id", T.StringType()), T.StructField("row_no", T.LongType())]
-                        + [T.StructField(f"c{i}", T.StringType()) for i in range(n_cols)])
+                        + [T.StructField(f"c{i}", T.StringType()) for i in range(n_cols)]
+                        + [T.StructField("more", T.ArrayType(T.StringType()))])
 
 
 def _col_index(letters: str) -> int:
@@ -37,16 +42,18 @@ def _col_index(letters: str) -> int:
     return n - 1
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheet = wb.find("m:sheets/m:sheet", _NS)
+def _sheet_path(z: zipfile.ZipFile, wb: ET.Element, name: str | None) -> str:
+    """The part that holds the sheet called `name`, or the first sheet."""
+    sheet = next((s for s in wb.findall("m:sheets/m:sheet", _NS) if name in (None, s.get("name"))), None)
+    if sheet is None:
+        raise ValueError(f"workbook has no sheet {name or ''}".rstrip())
     rid = sheet.get(f"{{{_NS['r']}}}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.findall("p:Relationship", _NS):
         if rel.get("Id") == rid:
             target = rel.get("Target")
             return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-    raise ValueError("workbook has no first sheet")
+    raise ValueError("workbook does not tell where its sheet is")
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
@@ -62,51 +69,84 @@ def _number_text(v: str) -> str:
     return str(int(f)) if f.is_integer() and abs(f) < 1e15 else repr(f)
 
 
-def decode_workbook(data: bytes, report_id: str, n_cols: int) -> list[tuple]:
-    """Rows of the first worksheet as (report_id, row_no, cells...), blank cells as None."""
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Cell styles that show a number as a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    own = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.findall("m:numFmts/m:numFmt", _NS)}
+    # Quoted text, colours and conditions in a format are no date parts.
+    dates = {i for i, code in own.items() if re.search("[dy]", re.sub(r'"[^"]*"|\[[^]]*\]|\\.', "", code.lower()))}
+    # 14 to 17 and 22 are the built-in date formats.
+    dates |= {14, 15, 16, 17, 22} - own.keys()
+    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _cell_text(c: ET.Element, shared: list[str], dates: set[int], day_zero: dt.datetime) -> str | None:
+    kind, v = c.get("t"), c.find("m:v", _NS)
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t")) or None
+    if v is None or not v.text:
+        return None
+    if kind == "s":
+        return shared[int(v.text)] or None
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind in ("str", "e"):
+        return v.text
+    if int(c.get("s", 0)) in dates:
+        return (day_zero + dt.timedelta(days=float(v.text))).strftime("%d/%m/%Y")
+    return _number_text(v.text)
+
+
+def sheet_rows(data: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | None]]]:
+    """Row number and all cells of each row of a sheet (the first one by default), read row by row.
+
+    Blank cells are None, dates read dd/mm/yyyy, and a row ends with its last cell.
+    """
     z = zipfile.ZipFile(io.BytesIO(data))
-    shared = _shared_strings(z)
-    sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    out = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells = [None] * n_cols
-        for c in row.findall("m:c", _NS):
-            m = _REF.fullmatch(c.get("r", ""))
-            if not m:
+    shared, dates, wb = _shared_strings(z), _date_styles(z), ET.fromstring(z.read("xl/workbook.xml"))
+    settings = wb.find("m:workbookPr", _NS)
+    late = settings is not None and settings.get("date1904") in ("1", "true")
+    day_zero = dt.datetime(1904, 1, 1) if late else dt.datetime(1899, 12, 30)
+    with z.open(_sheet_path(z, wb, sheet)) as part:
+        for _, row in ET.iterparse(part):
+            if row.tag != f"{{{_NS['m']}}}row":
                 continue
-            j = _col_index(m.group(1))
-            if j >= n_cols:
-                continue
-            kind, v = c.get("t"), c.find("m:v", _NS)
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            elif v is None or v.text is None:
-                text = None
-            elif kind == "s":
-                text = shared[int(v.text)]
-            elif kind == "b":
-                text = "TRUE" if v.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                text = v.text
-            else:
-                text = _number_text(v.text)
-            cells[j] = None if text == "" else text
-        out.append((report_id, int(row.get("r")), *cells))
-    return out
-
-
-def read_workbooks(spark: SparkSession, folder: str, n_cols: int = 11, glob: str = "*.xlsx") -> DataFrame:
-    """Grid table of every workbook in `folder`; report_id is the file name without extension."""
+            cells: list[str | None] = []
+            for c in row.findall("m:c", _NS):
+                if m := _REF.fullmatch(c.get("r", "")):
+                    j = _col_index(m.group(1))
+                    cells += [None] * (j + 1 - len(cells))
+                    cells[j] = _cell_text(c, shared, dates, day_zero)
+            yield int(row.get("r")), cells
+            row.clear()
+
+
+def decode_workbook(data: bytes, report_id: str, n_cols: int, sheet: str | None = None) -> Iterator[tuple]:
+    """Rows of a sheet as (report_id, row_no, n_cols cells, list of the cells after them or None)."""
+    for row_no, cells in sheet_rows(data, sheet):
+        yield report_id, row_no, *(cells + [None] * n_cols)[:n_cols], cells[n_cols:] or None
+
+
+def read_workbooks(spark: SparkSession, folder: str, n_cols: int = 11, glob: str = "*.xlsx",
+                   sheet: str | None = None) -> DataFrame:
+    """Grid table of one sheet of every workbook in `folder` (the first sheet by default).
+
+    report_id is the file's path below `folder` without extension, so equal names in two
+    subfolders stay apart.  Cells after the first `n_cols` are in the list `more`.
+    """
     schema = grid_schema(n_cols)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    # Paths come back with a scheme, which `folder` may lack.
+    root = re.sub(r"^[a-z0-9]+:/*", "/", folder).rstrip("/") + "/"
 
     def decode(batches):
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                name = posixpath.basename(path)
-                rows.extend(decode_workbook(bytes(content), name.rsplit(".", 1)[0], n_cols))
-            yield pd.DataFrame(rows, columns=schema.fieldNames())
+                rows = decode_workbook(bytes(content), (path.partition(root)[2] or path).rsplit(".", 1)[0], n_cols, sheet)
+                while chunk := list(islice(rows, ROWS_AT_ONCE)):
+                    yield pd.DataFrame(chunk, columns=schema.fieldNames())
 
     return files.mapInPandas(decode, schema)

@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from restock.functions.dates import date_stamp, month_label
+from restock import reports
+from restock.operators.metrics import METRIC_COLUMNS
+from restock.plans.inputs import Inputs
 from restock.plans.plan import wide_sheet
+from tests.builders import item, pages, po, write_folder
 from restock.sources.items import item_entries, read_item_responses
 from restock.sources.orders import latest_documents, read_order_responses
 from restock.sources.tables import read_first_available
@@ -73,12 +77,22 @@ def test_wide_sheet(spark):
     b = [r for r in sheet.collect() if r.item == "23-B"][0]
     assert (b.po_001, b.m_2021_01, b.m_2021_02, b.quote_001) == (0.0, 0.0, -3.0, 0.0)
     assert dict(legend.collect())["po_001"] == "PO1\n x"
-    with pytest.raises(ValueError):
-        wide_sheet(plan, max_labels=0)
+    more = spark.createDataFrame([("PO1\n x",), ("PO2",), ("PO2",), (None,)], "label string")
+    sheet, legend = wide_sheet(plan, more)
+    assert dict(legend.collect())["po_002"] == "PO2" and {r.po_002 for r in sheet.collect()} == {0.0}
+
+
+def test_sheet_with_many_orders(spark):
+    d = write_folder(spark, item_pages=[pages([item("23-A", "Lamp", 1)])], po_watchlist=[(f"PO{i}", None) for i in range(600)],
+                     po_documents=[po(i, f"u{i}", f"PO{i}", [("Transaction", "23-A" if i % 2 else "24-B", 1.0)]) for i in range(600)],
+                     report_window=[(dt.datetime(2021, 1, 1), dt.datetime(2021, 3, 31))])
+    inp = Inputs(spark, d)
+    sheet, _ = wide_sheet(reports.replenishment_plan(spark, d), inp.order_labels())
+    assert sum(c.startswith("po_") for c in sheet.columns) == 600
+    assert reports.plan_sheet(spark, d).where("section = 'order'").count() == 300
 
 
 def test_plan_sheet_matches_plan(spark):
-    from restock import reports
     from restock.sinks.plan_store import write_sheet
     from tests.helpers import data_dir
 
@@ -96,4 +110,9 @@ def test_plan_sheet_matches_plan(spark):
     write_sheet(sheet, legend, out)
     back = spark.read.option("header", True).csv(f"{out}/sheet")
     assert back.count() == len(rows) and back.columns == sheet.columns
-    assert [r.item for r in reports.plan_sheet(spark, d).collect()] == sorted(r.item for r in rows)
+    cells = sorted((r.item, r.stock, r.section, r.header, r.value) for r in reports.plan_sheet(spark, d).collect())
+    want = [(p.item, p.stock, *cell) for p in plan.collect() for cell in (
+        *(("order", k, v) for k, v in p.po_qty.items()), *(("quote", k, v) for k, v in p.quotes.items()),
+        *(("month", k.strftime("%b-%Y"), v) for k, v in p.monthly.items()),
+        *(("metric", k, float(p[k])) for k in METRIC_COLUMNS))]
+    assert cells == sorted(want)

@@ -7,9 +7,11 @@ import statistics
 import tempfile
 import zipfile
 
+import pytest
+
 from restock import reports, schemas
 from restock.operators.anomalies import sales_line_anomalies
-from restock.sources.workbook import decode_workbook, read_workbooks
+from restock.sources.workbook import decode_workbook, read_workbooks, sheet_rows
 from tests.builders import sale
 from tests.helpers import data_dir
 
@@ -38,10 +40,22 @@ ROWS = ('<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
 
 
 def test_decode_workbook():
-    rows = decode_workbook(_workbook(ROWS, ["Quotes Report", "SUP031"]), "r9", 11)
-    assert rows[0] == ("r9", 1, "Quotes Report", *[None] * 10)
-    assert rows[1] == ("r9", 3, None, "SUP031", None, None, "804", "Quote", "0.5", "TRUE", None, None, None)
-    assert rows[2] == ("r9", 4, None, None, "=x", None, *[None] * 7)
+    rows = list(decode_workbook(_workbook(ROWS, ["Quotes Report", "SUP031"]), "r9", 11))
+    assert rows[0] == ("r9", 1, "Quotes Report", *[None] * 11)
+    assert rows[1] == ("r9", 3, None, "SUP031", None, None, "804", "Quote", "0.5", "TRUE", None, None, None, [None, "9"])
+    assert rows[2] == ("r9", 4, None, None, "=x", None, *[None] * 8)
+
+
+def test_dates_and_named_sheets():
+    buf = io.BytesIO(_workbook('<row r="2"><c r="A2" s="1"><v>44197</v></c><c r="B2" s="2"><v>44197.5</v></c>'
+                               '<c r="C2" s="3"><v>44197</v></c></row>', []))
+    with zipfile.ZipFile(buf, "a") as z:
+        z.writestr("xl/styles.xml", f'<styleSheet {M}><numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm"/>'
+                                    '<numFmt numFmtId="171" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+                                    '<xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+    assert list(sheet_rows(buf.getvalue(), "Q")) == [(2, ["01/01/2021", "01/01/2021", "44197"])]
+    with pytest.raises(ValueError):
+        list(sheet_rows(buf.getvalue(), "Other"))
 
 
 def test_read_workbooks_folder(spark):
