@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from restock import reports
+from restock.operators.plan_views import plan_change
 from restock.operators.replay import replay
 from tests.builders import item, pages, po, quote_grid, sale, write_folder
 
@@ -82,3 +83,10 @@ def test_replay_report(spark):
                      report_window=[(dt.datetime(2020, 4, 1), dt.datetime(2021, 2, 28))])
     # No sales in the two replayed months: the opening stock of 30 stays.
     assert [tuple(r) for r in reports.reorder_rule_replay(spark, d).collect()] == [("23-A", 2, 0.0, 0.0, 0, 0.0, 30.0)]
+
+
+def test_plan_change_keeps_items_without_stock_figure(spark):
+    columns = "item string, item_name string, stock double, avg_per_month long, reorder_qty long"
+    now = spark.createDataFrame([("23-A", None, None, 5, 15), ("23-B", "Vase", 1.0, 2, 6)], columns)
+    before = spark.createDataFrame([("23-A", None, None, 4, 12), ("23-B", "Vase", 1.0, 2, 6)], columns)
+    assert sorted((r["item"], r["reorder_change"]) for r in plan_change(now, before).collect()) == [("23-A", 3), ("23-B", 0)]
