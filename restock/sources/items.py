@@ -46,7 +46,7 @@ def read_item_responses(spark, path: str) -> DataFrame:
     schema = T.StructType([T.StructField("Items", T.ArrayType(schemas.ITEM_ENTRY, True), True)])
     docs = (spark.read.schema(schema).option("multiLine", True).json(path)
             .select(F.col("_metadata.file_path").alias("page_id"), "Items", "_metadata.file_modification_time"))
-    order = F.regexp_extract(F.col("page_id"), r"(?i)(asc|desc)", 1)
+    order = F.regexp_extract(F.col("page_id"), r"(?i).*(?<![a-z])(asc|desc)(?![a-z])", 1)
     return docs.select(
         "page_id", F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.lower(F.when(order != "", order)).alias("sort_order"), F.lit(1).alias("page_no"),

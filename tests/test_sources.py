@@ -34,6 +34,16 @@ def test_item_json_responses(spark):
     assert vase.bin_present is False and vase.price_present is False and vase.on_hand == 0.0
 
 
+def test_item_order_is_a_whole_word_of_the_path(spark):
+    d = tempfile.mkdtemp(prefix="cascade-") + "/cascade"
+    for name in ("page-desc", "plain"):
+        os.makedirs(f"{d}/{name}")
+        with open(f"{d}/{name}/1.json", "w") as f:
+            f.write('{"Items": []}')
+    got = [read_item_responses(spark, f"{d}/{name}").first().sort_order for name in ("page-desc", "plain")]
+    assert got == ["desc", None]
+
+
 def test_order_json_responses_are_stable(spark):
     d = tempfile.mkdtemp(prefix="json-")
     orders = [{"UID": "u1", "Number": "PO1", "Comment": None, "PromisedDate": "2024-01-02T00:00:00",
