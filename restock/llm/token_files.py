@@ -14,15 +14,19 @@ many ids stand before each part: the prefix sums of the parts' totals.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from restock.llm import binary_files
 from restock.llm.columns import slices
@@ -30,6 +34,8 @@ from restock.llm.columns import slices
 NO_KEY = np.iinfo(np.int64).min
 PART_BYTES = 64 << 20
 CACHED = 500_000
+WORD = re.compile(r"\n| ?[^ \n]+")
+LATIN_END = "\u024f"  # the last letter of the Latin blocks, whose letters are settled
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class TokenPart:
 
 
 class WordCache(dict):
-    """Ids of words that follow a blank, as bytes; unknown words are encoded when first asked for."""
+    """Ids of words with the blank before them, and of single line feeds; found when first asked for."""
 
     def __init__(self, encoder: Encoder):
         self.encoder = encoder
@@ -63,7 +69,16 @@ class WordCache(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
-        self[word] = found = self.encoder.direct(" " + word)
+        stem = word.rstrip(punctuation)
+        letters = stem.lstrip(" ")
+        # Letters are never joined to the marks after them.
+        if not letters.isalpha() or max(letters) > LATIN_END:
+            found = self.encoder.direct(word)
+        elif stem != word:
+            found = self[stem] + self[word[len(stem):]]
+        else:
+            found = self.encoder.merged(word)
+        self[word] = found
         return found
 
 
@@ -74,22 +89,31 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.id_bytes = id_size(self.tokenizer)
+        self.format = "H" if self.id_bytes == 2 else "I"
+        self.model, self.byte_letters = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
         self.words = WordCache(self)
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.id_bytes}").tobytes()
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def merged(self, word: str) -> bytes:
+        """The ids of one word that the split pattern leaves whole."""
+        letters = self.byte_letters.pre_tokenize_str(word)[0][0]
+        return self._packed([token.id for token in self.model.tokenize(letters)])
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.format}", *ids)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as bytes.
 
         The tokenizer never joins a blank to what stands before it.  Where every white space
-        is a single blank or line feed inside the text, the text can be cut before each blank
-        and common words be looked up; other texts are encoded as they are.
+        is a single blank or line feed inside the text, the text can be cut before each of
+        them and common words be looked up; other texts are encoded as they are.
         """
-        words = text.split(" ")
-        if len(words) + text.count("\n") != len(text.split()):
+        if text.count(" ") + text.count("\n") + 1 != len(text.split()):
             return self.direct(text)
-        return self.direct(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
+        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
 
 
 def id_size(tokenizer: Tokenizer) -> int:
