@@ -34,7 +34,10 @@ from restock.llm.columns import slices
 NO_KEY = np.iinfo(np.int64).min
 PART_BYTES = 64 << 20
 CACHED = 500_000
-WORD = re.compile(r"\n| ?[^ \n]+")
+PIECE_CHARS = 1 << 15
+CUT = re.compile(r"(?<=\S) (?=\S)")
+WHITE_RUN = re.compile(r"\s\s")
+WORD = re.compile(r"\n| [^ \n]*|[^ \n]+")
 LATIN_END = "\u024f"  # the last letter of the Latin blocks, whose letters are settled
 
 
@@ -107,15 +110,33 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         """The text's ids as bytes.
 
-        The tokenizer never joins a blank to what stands before it.  Where every white space
-        is a single blank or line feed inside the text, the text can be cut before each of
-        them and common words be looked up; other texts are encoded as they are.
+        The tokenizer never joins a single blank between two words to what stands before
+        it, so long texts are cut there and only one piece at a time is held as words.
         """
-        if text.count(" ") + text.count("\n") + 1 != len(text.split()):
+        found, start = [], 0
+        while cut := CUT.search(text, start + PIECE_CHARS):
+            found.append(self._piece(text[start:cut.start()]))
+            start = cut.start()
+        return b"".join([*found, self._piece(text[start:])])
+
+    def _piece(self, text: str) -> bytes:
+        """Where no white space follows another, words are looked up; other pieces are encoded as they are."""
+        if WHITE_RUN.search(text):
             return self.direct(text)
         return b"".join(map(self.words.__getitem__, WORD.findall(text)))
 
 
+_encoders: dict[int, Encoder] = {}
+
+
+def encoder(tokenizer: str) -> Encoder:
+    """One encoder, with its words, for each tokenizer and Python worker."""
+    key = hash(tokenizer)
+    if key not in _encoders:
+        _encoders[key] = Encoder(tokenizer)
+    return _encoders[key]
+
+
 def id_size(tokenizer: Tokenizer) -> int:
     return 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
@@ -138,7 +159,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     parts = docs.repartitionByRange(max(1, -(-size // PART_BYTES), docs.sparkSession.sparkContext.defaultParallelism), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in binary_files.pieces(_file(batches, Encoder(tokenizer), end_id)):
+        for row in binary_files.pieces(_file(batches, encoder(tokenizer), end_id)):
             yield pa.RecordBatch.from_arrays([pa.array([row], pa.binary())], names=["value"])
 
     binary_files.write(parts.sortWithinPartitions("id").mapInArrow(run, "value binary"), f"{path}/parts")
