@@ -32,7 +32,7 @@ from restock.llm import binary_files
 from restock.llm.columns import slices
 
 NO_KEY = np.iinfo(np.int64).min
-PART_BYTES = 64 << 20
+PART_BYTES = 16 << 20  # of text; a part file is held in memory whole when it is read through Spark
 CACHED = 500_000
 PIECE_CHARS = 1 << 15
 CUT = re.compile(r"(?<=\S) (?=\S)")
