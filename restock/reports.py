@@ -2,6 +2,8 @@
 
 `data_dir` is a folder holding the landed tables as `<name>.parquet`.  Each
 function reads what it needs with declared schemas and returns a lazy DataFrame.
+Reports on sales take `sales_table`, the path of the typed table that the sales ingest
+writes; they then read it instead of the raw extracts, and only the months they need.
 Only small control values reach the driver: the one-row report window, the label
 sets of the printed sheet (count-checked) and k cluster centres.  Reports that
 write (ingest, snapshots, current-order table) put their output under
@@ -47,9 +49,9 @@ from restock.sources.window import shift_months
 
 # ---------------------------------------------------------------- core plan
 
-def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Net quantity per item and calendar month inside the report window."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return _monthly_sales(inp.window_lines(), ordered=True)
 
 
@@ -58,9 +60,9 @@ def stock_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).stock(ordered=True).select(*STOCK_LIST_COLUMNS)
 
 
-def plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_metrics(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """The five demand metrics per plan item."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return add_metrics(inp.plan_items(), inp.monthly())
 
 
@@ -91,71 +93,71 @@ def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return _supplier_lead_times(inp.table("quote_grid"), inp.cfg)
 
 
-def base_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_plan(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Purchasing plan without quotes."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return _base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg)
 
 
-def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_plan(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """The flagship report: base plan with supplier quotes, ordered by item."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     base = _base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg)
     return _replenishment_plan(base, inp.quote_lines())
 
 
-def plan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_sheet(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """The printed purchasing sheet in long form: every filled cell with its printed header."""
-    return sheet_cells(replenishment_plan(spark, data_dir))
+    return sheet_cells(replenishment_plan(spark, data_dir, sales_table))
 
 
 # ---------------------------------------------------------------- sales analyses
 
-def yearly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_item_sales(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Net quantity and lines per item and calendar year over the whole history."""
-    return sales_analysis.yearly_item_sales(Inputs(spark, data_dir).sales())
+    return sales_analysis.yearly_item_sales(Inputs(spark, data_dir, sales_table=sales_table).sales())
 
 
-def customer_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_monthly_sales(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Lines, invoices, quantity and value per customer and month in the window."""
-    return sales_analysis.customer_monthly_sales(Inputs(spark, data_dir).window_lines())
+    return sales_analysis.customer_monthly_sales(Inputs(spark, data_dir, sales_table=sales_table).window_lines())
 
 
-def salesperson_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def salesperson_monthly_sales(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Value, lines and invoices per salesperson and month in the window."""
-    return sales_analysis.salesperson_monthly_sales(Inputs(spark, data_dir).window_lines())
+    return sales_analysis.salesperson_monthly_sales(Inputs(spark, data_dir, sales_table=sales_table).window_lines())
 
 
-def realized_price_by_item_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_price_by_item_month(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Quantity-weighted selling price per item and month in the window."""
-    return sales_analysis.realized_price_by_item_month(Inputs(spark, data_dir).window_lines())
+    return sales_analysis.realized_price_by_item_month(Inputs(spark, data_dir, sales_table=sales_table).window_lines())
 
 
-def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_summary(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """One summary row per invoice and extract."""
-    return sales_analysis.invoice_summary(Inputs(spark, data_dir).sales())
+    return sales_analysis.invoice_summary(Inputs(spark, data_dir, sales_table=sales_table).sales())
 
 
-def returns_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_rate(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Share of sold quantity returned, per item, over the whole history."""
-    return sales_analysis.returns_rate(Inputs(spark, data_dir).sales())
+    return sales_analysis.returns_rate(Inputs(spark, data_dir, sales_table=sales_table).sales())
 
 
-def unknown_sale_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_sale_items(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Sold item texts in the window that match no item-master number."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return sales_analysis.unknown_sale_items(inp.window_lines(), inp.entries())
 
 
-def item_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_key_variants(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Sales item texts missing the master only through case or surrounding blanks."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return sales_analysis.item_key_variants(inp.sales(), inp.entries())
 
 
-def extract_overlap_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_overlap_lines(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Lines present in both extracts, per invoice month."""
-    return sales_analysis.extract_overlap_lines(Inputs(spark, data_dir).sales())
+    return sales_analysis.extract_overlap_lines(Inputs(spark, data_dir, sales_table=sales_table).sales())
 
 
 def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,70 +166,70 @@ def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_analysis.duplicate_sales_lines(inp.table("invoice_history"), inp.table("invoice_recent"))
 
 
-def late_posted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_posted_lines(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Lines posted more than 30 days after their invoice date, per extract and month."""
-    return sales_analysis.late_posted_lines(Inputs(spark, data_dir).sales(), grace_days=30)
+    return sales_analysis.late_posted_lines(Inputs(spark, data_dir, sales_table=sales_table).sales(), grace_days=30)
 
 
-def top_customers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_per_item(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """The three customers with the largest net quantity of each item in the window."""
-    return sales_analysis.top_customers_per_item(Inputs(spark, data_dir).window_lines(), k=3)
+    return sales_analysis.top_customers_per_item(Inputs(spark, data_dir, sales_table=sales_table).window_lines(), k=3)
 
 
-def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def abc_classification(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """A/B/C class of each item by cumulative share of sales value in the window."""
-    return sales_analysis.abc_classification(Inputs(spark, data_dir).window_lines())
+    return sales_analysis.abc_classification(Inputs(spark, data_dir, sales_table=sales_table).window_lines())
 
 
-def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_bought_together(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Pairs of items on at least five common invoices, and more often than chance."""
-    return _items_bought_together(Inputs(spark, data_dir).window_lines(), min_invoices=5)
+    return _items_bought_together(Inputs(spark, data_dir, sales_table=sales_table).window_lines(), min_invoices=5)
 
 
 # ---------------------------------------------------------------- time series
 
-def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_over_month_change(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Change in monthly net quantity against the previous calendar month."""
-    return timeseries.month_over_month_change(Inputs(spark, data_dir).monthly())
+    return timeseries.month_over_month_change(Inputs(spark, data_dir, sales_table=sales_table).monthly())
 
 
-def rolling_3m_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_3m_demand(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Trailing three-month net quantity per item and window month."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return timeseries.rolling_3m_demand(inp.monthly(), inp.start, inp.end)
 
 
-def xyz_demand_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+def xyz_demand_variability(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Monthly demand variability per item over the window, classed X/Y/Z."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return timeseries.xyz_demand_variability(inp.monthly(), inp.start, inp.end)
 
 
-def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_index(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Month-of-year demand index per item with two or more years of history."""
-    return timeseries.seasonality_index(Inputs(spark, data_dir).sales())
+    return timeseries.seasonality_index(Inputs(spark, data_dir, sales_table=sales_table).sales())
 
 
 # ---------------------------------------------------------------- approximate summaries
 
-def approx_distinct_customers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers_per_item(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Approximate distinct customers per item in the window (HyperLogLog sketch)."""
-    return approx.approx_distinct_customers_per_item(Inputs(spark, data_dir).window_lines())
+    return approx.approx_distinct_customers_per_item(Inputs(spark, data_dir, sales_table=sales_table).window_lines())
 
 
-def approx_distinct_invoices_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_invoices_per_month(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Approximate distinct invoices per month in the window (HyperLogLog sketch)."""
-    return approx.approx_distinct_invoices_per_month(Inputs(spark, data_dir).window_lines())
+    return approx.approx_distinct_invoices_per_month(Inputs(spark, data_dir, sales_table=sales_table).window_lines())
 
 
-def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_quantity_quantiles(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of line quantity per item."""
-    return approx.approx_quantity_quantiles(Inputs(spark, data_dir).window_lines())
+    return approx.approx_quantity_quantiles(Inputs(spark, data_dir, sales_table=sales_table).window_lines())
 
 
-def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_hitter_items(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Items holding at least 1% of the window's sales lines."""
-    return approx.heavy_hitter_items(Inputs(spark, data_dir).window_lines(), phi=0.01)
+    return approx.heavy_hitter_items(Inputs(spark, data_dir, sales_table=sales_table).window_lines(), phi=0.01)
 
 
 def sampled_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,94 +321,94 @@ def _metrics(inp: Inputs) -> DataFrame:
     return add_metrics(inp.plan_items(), inp.monthly(), inp.cfg)
 
 
-def net_reorder_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_reorder_qty(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Reorder quantity net of stock and open orders per plan item."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return plan_views.net_reorder_qty(_metrics(inp), order_ops.po_incoming_by_item(inp.current_orders()))
 
 
-def lead_time_reorder_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_reorder_qty(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Reorder quantity that also covers each item's quoted lead time."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return buying.lead_time_reorder_qty(_metrics(inp), buying.item_lead_days(inp.table("quote_grid"), inp.cfg),
                                         order_ops.po_incoming_by_item(inp.current_orders()))
 
 
-def reorder_rule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_rule_replay(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Stockouts and stock that the reorder rule would have caused, with deliveries after two months."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return _reorder_rule_replay(history_monthly(inp.sales(), inp.end), inp.plan_items(), inp.end, lead_months=2)
 
 
-def stockout_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_items(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Plan items whose stock covers less than one month of average demand."""
-    return plan_views.stockout_items(_metrics(Inputs(spark, data_dir)), cover=1.0)
+    return plan_views.stockout_items(_metrics(Inputs(spark, data_dir, sales_table=sales_table)), cover=1.0)
 
 
-def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_stock(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Plan items holding stock with no positive sale in the window's last 12 months."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return plan_views.dead_stock(_metrics(inp), inp.sales(), inp.end, shift_months(inp.end, -12))
 
 
-def stock_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_projection(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Projected stock for the next six months per plan item."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return plan_views.stock_projection(_metrics(inp), order_ops.po_eta_calendar(inp.current_orders()),
                                        inp.end, horizon=6)
 
 
-def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_coverage(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Whether each plan item has a supplier quote and an open order."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return plan_views.quote_coverage(_metrics(inp), _quote_matrix(inp.quote_lines()),
                                      order_ops.po_incoming_by_item(inp.current_orders()))
 
 
-def unsold_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsold_active_items(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Plan items with no sales line inside the window."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     return plan_views.unsold_active_items(inp.plan_items(), inp.monthly())
 
 
-def plan_change_vs_prior_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_change_vs_prior_month(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Plan metrics now against the same plan on a window one month earlier."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     prior_window = (shift_months(inp.start, -1), shift_months(inp.end, -1))
-    span = Inputs(spark, data_dir, inp.cfg, window=(prior_window[0], inp.end))
+    span = Inputs(spark, data_dir, inp.cfg, window=(prior_window[0], inp.end), sales_table=sales_table)
     current, prior = monthly_sales_two_windows(span.window_lines(), inp.window, prior_window)
     items = inp.plan_items()
     return plan_views.plan_change(add_metrics(items, current, inp.cfg), add_metrics(items, prior, inp.cfg))
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Net monthly quantity forecast per plan item for the three months after the window."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     last_month = dt.date(inp.end.year, inp.end.month, 1)
     return level_forecast(history_monthly(inp.sales(), inp.end), inp.plan_items(), last_month, horizon=3)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Held-out error of the demand forecast against the active-month average.
 
     Refits on history up to three months before the window's last month and scores
     those three months: weighted absolute percentage error of each method.
     """
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     last_month = dt.date(inp.end.year, inp.end.month, 1)
     ours, average = backtest(history_monthly(inp.sales(), inp.end), inp.plan_items(), last_month, horizon=3)
     return spark.createDataFrame([(last_month, 3, ours, average)],
                                  "last_month date, horizon int, forecast_wape double, average_wape double")
 
 
-def sales_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_line_anomalies(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Every valid sales line scored against its item's usual quantity, price and timing."""
-    return _anomalies(Inputs(spark, data_dir).sales())
+    return _anomalies(Inputs(spark, data_dir, sales_table=sales_table).sales())
 
 
-def item_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_segmentation(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Items clustered into demand segments by volume, variability, seasonality and returns."""
-    return _segmentation(Inputs(spark, data_dir).sales())
+    return _segmentation(Inputs(spark, data_dir, sales_table=sales_table).sales())
 
 
 # ---------------------------------------------------------------- ingest and stores
@@ -434,17 +436,17 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
-def corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrected_sales(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Write the sales table for planning, without double lines and misspelt items, and return it."""
-    inp, root = Inputs(spark, data_dir), _out(spark, data_dir, "corrected_sales")
+    inp, root = Inputs(spark, data_dir, sales_table=sales_table), _out(spark, data_dir, "corrected_sales")
     write_version(corrections.corrected_sales(inp.sales(), inp.entries()), root)
     return read_latest(spark, root)
 
 
-def draft_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_purchase_orders(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Write one draft order per supplier, and apart from them what the buyer has to place by hand."""
     inp, root = Inputs(spark, data_dir), _out(spark, data_dir, "draft_orders")
-    drafts = buying.draft_purchase_orders(net_reorder_qty(spark, data_dir),
+    drafts = buying.draft_purchase_orders(net_reorder_qty(spark, data_dir, sales_table),
                                           buying.latest_suppliers(inp.table("quote_grid"), inp.cfg))
     write_version(drafts.withColumn("order", F.coalesce(F.concat(F.lit("for "), "supplier"), F.lit("by hand"))), root,
                   partition_by=("order",))
@@ -470,17 +472,17 @@ def _run_date(inp: Inputs) -> dt.date:
     return inp.end.date() + dt.timedelta(days=1)
 
 
-def plan_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_snapshot_write(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Store the base plan under its run date and return that date's snapshot."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     root, run_date = _out(spark, data_dir, "plan_snapshots"), _run_date(inp)
     write_snapshot(_base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg), root, run_date)
     return read_snapshot(spark, root, run_date)
 
 
-def plan_latest_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_latest_write(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Replace the latest full plan and return it as stored."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
     root = _out(spark, data_dir, "plan_latest")
     base = _base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg)
     write_latest(_replenishment_plan(base, inp.quote_lines(), ordered=False), root)

@@ -10,6 +10,7 @@ from restock import reports
 from restock.plans import job
 from restock.sinks.current_orders import read_current, upsert_documents
 from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
+from restock.sources.sales import write_sales_tables
 from restock.sources.tables import read_table
 from restock.sources.window import ReportWindowError
 from tests.helpers import canon, data_dir
@@ -95,7 +96,6 @@ def test_item_table_law(spark):
 def test_plan_from_ingested_sales_table(spark, capsys):
     from restock.plans.inputs import Inputs
     from restock.plans.plan import base_plan
-    from restock.sources.sales import write_sales_tables
 
     d = data_dir("odd")
     out = tempfile.mkdtemp(prefix="ing-")
@@ -126,7 +126,7 @@ def test_cluster_defaults_keep_submitted_values(spark):
 
 def test_sales_ingest_rerun_replaces_everything(spark):
     from restock import schemas
-    from restock.sources.sales import read_sales_table, write_sales_tables
+    from restock.sources.sales import read_sales_table
     from tests.builders import sale
 
     out = tempfile.mkdtemp(prefix="ing-")
@@ -139,3 +139,17 @@ def test_sales_ingest_rerun_replaces_everything(spark):
     write_sales_tables(empty_history, second, f"{out}/s", f"{out}/q")
     rows = read_sales_table(spark, f"{out}/s").collect()
     assert [(r.item, r.invoice_month) for r in rows] == [("23-B", "2024-09")]
+
+
+def test_reports_read_only_their_months_of_the_sales_table(spark, capsys):
+    d = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="sales-")
+    write_sales_tables(read_table(spark, d, "invoice_history"), read_table(spark, d, "invoice_recent"),
+                       f"{root}/sales", f"{root}/quarantine")
+    for report in (reports.monthly_sales, reports.customer_monthly_sales):
+        found = report(spark, d, sales_table=f"{root}/sales")
+        capsys.readouterr()
+        found.explain("formatted")
+        filters = [ln for ln in capsys.readouterr().out.splitlines() if ln.startswith("PartitionFilters")]
+        assert filters and all("invoice_month" in ln for ln in filters)
+        assert _rows(found) == _rows(report(spark, d))
