@@ -22,8 +22,11 @@ PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SLASH_DATE = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-KINDS = (EMAIL, IP_ADDRESS, ISO_DATE, SLASH_DATE, SOCIAL_SECURITY, PHONE, CARD)
+CARD = r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
+CARD_DIGITS = range(19, 12, -1)
+# Beside other numbers only groups as on cards count, so that lists of small numbers are no cards.
+CARD_GROUPS = r"\d{3,}(?:[ -]\d{3,})*(?:[ -]\d{1,2})?"
+KINDS = (EMAIL, IP_ADDRESS, ISO_DATE, SLASH_DATE, SOCIAL_SECURITY, PHONE)
 
 
 def pseudonymise(docs: DataFrame, secret: str, text: str = "text", count: str | None = "n_replaced") -> DataFrame:
@@ -32,18 +35,19 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", count: str |
     Replaced are e-mail addresses, IPv4 addresses, phone numbers of ten digits after the
     country code, social security numbers, payment card numbers with a valid Luhn digit
     (the first digit stays, the last is made valid again), and valid dates from 1900 to
-    mid-2079.  Numbers and dates that fail validation stay as they are.  Null texts stay
-    null with a count of 0; all other columns and rows are kept, and a column already
+    mid-2079.  A card number may stand beside other numbers, such as its expiry date or
+    security code.  Numbers and dates that fail validation stay as they are.  Null texts
+    stay null with a count of 0; all other columns and rows are kept, and a column already
     named `count` is replaced.
     """
-    pattern = F.lit("|".join(f"(?:{kind})" for kind in KINDS))
     # Every kind holds a digit or an @; texts without either are passed on unread.
-    found = F.when(F.col(text).rlike(r"[@\d]"), F.regexp_extract_all(text, pattern, F.lit(0)))
+    found = F.when(F.col(text).rlike(r"[@\d]"), F.regexp_extract_all(text, F.col("__pattern"), F.lit(0)))
     changed = F.transform("__found", lambda m: F.coalesce(_pseudonym(m, secret), m))
-    between = F.split(text, "|".join(f"(?:{kind})" for kind in KINDS), -1)
+    between = F.split(text, F.col("__pattern"), -1)
     joined = F.array_join(F.zip_with(between, "__changed", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     names = [c for c in docs.columns if c != count]
-    out = (docs.select(*names, found.alias("__found")).withColumn("__changed", F.when(F.size("__found") > 0, changed))
+    out = (docs.select(*names, _pattern(F.col(text)).alias("__pattern")).withColumn("__found", found)
+           .withColumn("__changed", F.when(F.size("__found") > 0, changed))
            .select(*[F.when(F.col("__changed").isNull(), F.col(text)).otherwise(joined).alias(text) if c == text else F.col(c)
                      for c in names],
                    F.coalesce(F.size(F.filter(F.zip_with("__found", "__changed", lambda a, b: a != b), lambda x: x)),
@@ -51,6 +55,18 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", count: str |
     return out if count else out.drop("__count")
 
 
+def _pattern(text: Column) -> Column:
+    """What to look for in a text: all kinds of fixed form, and the valid card numbers that it holds."""
+    fixed = "|".join(f"(?:{kind})" for kind in KINDS)
+    # A look-ahead takes no text, so runs of each length are found from every number on.
+    beside = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{n - 1}}})(?!\d))"), F.lit(1))
+                                 for n in CARD_DIGITS]))
+    runs = F.concat(F.regexp_extract_all(text, F.lit(CARD), F.lit(0)), F.filter(beside, lambda x: x.rlike(f"^{CARD_GROUPS}$")))
+    valid = F.filter(runs, lambda x: F.call_function("luhn_check", F.regexp_replace(x, r"\D", "")))
+    cards = F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.array_join(F.array_distinct(valid), "|"))
+    return F.when(cards != "", F.concat(F.lit(rf"{fixed}|(?<!\d)(?:"), cards, F.lit(r")(?!\d)"))).otherwise(fixed)
+
+
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, secret: str, kind: str) -> Column:
     """Permute the pairs (left, right), 0 <= left < left_size and 0 <= right < right_size, under a key."""
 

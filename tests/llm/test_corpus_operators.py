@@ -202,6 +202,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(rows[i + 5].text == t and rows[i + 5].n_replaced == 0 for i, t in enumerate(ODD))
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Made-up personal data; NN stands for a card number, which is to be replaced alone.
+    around = ["NN 12/27", "NN 123", "NN-123", "no. 12 NN", "7 NN 2024-02-31", "NN 4111 1111 1111 1112", "NN NN", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"]
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782-822463-10005"]
+    texts = [a.replace("NN", c) for a in around for c in cards] + ["4111111111111111 212-555-0187 10.0.0.1", "1234567890123456 212-555-0187"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts), "key").collect()}
+    alone = {c: r.text for c, r in zip(cards, pseudonyms.pseudonymise(table(spark, cards), "key").orderBy("doc_id").collect())}
+    assert all(alone[c] != c for c in cards)
+    for i, (a, c) in enumerate(itertools.product(around, cards)):
+        assert (rows[i].text, rows[i].n_replaced) == (a.replace("NN", alone[c]), a.count("NN"))
+    assert [rows[len(around) * len(cards) + i].n_replaced for i in range(2)] == [3, 1]
+
+
 def test_feistel_is_a_permutation(spark):
     from pyspark.sql import functions as F
 
