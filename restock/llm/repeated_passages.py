@@ -1,9 +1,12 @@
 """Exact removal of passages that stand in an earlier document, by suffix sorting.
 
 Every window of `length` bytes belongs to an anchor, the run of ANCHOR bytes in it with
-the least hash, so equal windows have equal anchors wherever they stand.  Windows are
-dealt to tasks by anchor; only anchors that occur in two documents go further.  A task
-sorts the suffixes of its pieces of text and takes their Burrows-Wheeler transform.
+the least hash, so equal windows have equal anchors wherever they stand.  Only anchors
+that occur in two documents go further.  Of equal pieces of text around an anchor, all but
+the one with the smallest key are repeats as a whole, so only one of them is compared with
+other pieces, however many copies there are.  These pieces are dealt to tasks by anchor; if
+an anchor has too many different ones for a task, their windows are compared by a grouped
+minimum instead.  A task sorts the suffixes of its pieces of text and takes their Burrows-Wheeler transform.
 Backward extension then finds the common prefixes of neighbouring suffixes in ascending
 order of length: two suffixes part after n + 1 bytes if those without their first byte part
 after n.  It stops at `length`; suffixes not parted by then start with equal windows.
@@ -11,6 +14,7 @@ after n.  It stops at `length`; suffixes not parted by then start with equal win
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,10 +48,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
         lambda batches: _anchor_rows(batches, length), "id long, anchor long")
     shared = keys.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
     wanted = stored(keys.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
-    pieces = packed.join(wanted, "id").mapInArrow(
-        lambda batches: _pieces(batches, length), "anchor long, id long, start long, piece binary")
-    sorted_pieces = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    runs = sorted_pieces.mapInArrow(lambda batches: _repeats(batches, length), "id long, start long, end long")
+    copies = stored(packed.join(wanted, "id").mapInArrow(
+        lambda batches: _digests(batches, length), "anchor long, digest binary, id long, start long, end long"))
+    first = stored(copies.groupBy("anchor", "digest").agg(F.min("id").alias("first"), F.max(F.expr("end - start")).alias("size")))
+    whole = copies.join(first, ["anchor", "digest"]).where("id > first").select("id", "start", "end")
+    mixed = (first.groupBy("anchor").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.sum("size").alias("size"))
+             .where("low < high").select("anchor", (F.col("size") > INDEX_BYTES).alias("large")))
+    compared = first.select("anchor", F.col("first").alias("id")).join(mixed, "anchor").groupBy("id").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("large"), F.col("anchor"))).alias("large"))
+    pieces = stored(packed.join(compared, "id").mapInArrow(
+        lambda batches: _pieces(batches, length), "anchor long, large boolean, id long, start long, piece binary"))
+    sorted_pieces = pieces.where("not large").drop("large").repartition("anchor").sortWithinPartitions("anchor")
+    runs = (sorted_pieces.mapInArrow(lambda batches: _repeats(batches, length), "id long, start long, end long")
+            .unionByName(_repeated_windows(pieces.where("large"), length)).unionByName(whole))
     removed = stored(runs.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
     return packed.join(removed, "id", "left").mapInArrow(
         _cut, "id long, text_bytes binary, removed array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", key)
@@ -93,20 +106,44 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
                                              names=["id", "anchor"])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text of each run of windows whose anchor is wanted."""
+def _wanted(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, key and text of each document, with the anchor, start and end of each piece whose anchor is wanted."""
     unpacker = zstandard.ZstdDecompressor()
+    for row, (key, packed, anchors) in enumerate(zip(*(batch.column(c) for c in ("id", "packed", "anchors")))):
+        text = unpacker.decompress(packed.as_py())
+        data = np.frombuffer(text, np.uint8)
+        anchor, first, last = windows(data, np.array([0, len(data)]), length)
+        keep = np.isin(anchor.view(np.int64), anchors.values.to_numpy())
+        yield row, key.as_py(), text, anchor[keep].view(np.int64), first[keep], last[keep] + length
+
+
+def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Where each piece stands, with a digest of its text."""
+    for batch in batches:
+        for _, key, text, anchor, start, end in _wanted(batch, length):
+            digests = [hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(anchor), pa.array(digests, pa.binary()), pa.array(np.full(len(start), key, np.int64)), pa.array(start),
+                pa.array(end)], names=["anchor", "digest", "id", "start", "end"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each piece, and whether its anchor has too many for one task."""
     for batch in batches:
-        for key, packed, anchors in zip(*(batch.column(c) for c in ("id", "packed", "anchors"))):
-            text = unpacker.decompress(packed.as_py())
-            data = np.frombuffer(text, np.uint8)
-            anchor, first, last = windows(data, np.array([0, len(data)]), length)
-            keep = np.isin(anchor.view(np.int64), anchors.values.to_numpy())
-            first, last = first[keep], last[keep]
+        for row, key, text, anchor, start, end in _wanted(batch, length):
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchor[keep].view(np.int64)), pa.array(np.full(len(first), key.as_py(), np.int64)), pa.array(first),
-                pa.array([text[a:b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary())],
-                names=["anchor", "id", "start", "piece"])
+                pa.array(anchor), pa.array(np.isin(anchor, batch.column("large")[row].values.to_numpy())),
+                pa.array(np.full(len(start), key, np.int64)), pa.array(start),
+                pa.array([text[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
+                names=["anchor", "large", "id", "start", "piece"])
+
+
+def _repeated_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Windows of the pieces that also start in a document with a smaller key."""
+    each = pieces.select("id", "start", "piece", F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("nth")).select(
+        "id", (F.col("start") + F.col("nth")).alias("start"), F.substring("piece", F.col("nth") + 1, F.lit(length)).alias("window"))
+    least = each.groupBy("window").agg(F.min("id").alias("least"))
+    return each.join(least, "window").where("id > least").select("id", "start", (F.col("start") + length).alias("end"))
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

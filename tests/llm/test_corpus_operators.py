@@ -29,7 +29,9 @@ def sentences(seed, n, words=30, vocabulary=400):
     return [" ".join(f"w{rng.randrange(vocabulary)}" for _ in range(words)) for _ in range(n)]
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("index_bytes", [2 << 20, 150])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(repeated_passages, "INDEX_BYTES", index_bytes)
     base = sentences(1, 12)
     texts = [*base, base[0] + " new end", "Start ünique " + base[1][20:110] + base[2], base[3], *ODD, "a b " * 40, "é" * 60]
     seen, expected = set(), {}
@@ -46,6 +48,22 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in rows} == expected
 
 
+def test_copies_are_compared_once(spark, monkeypatch):
+    held, write = [], repeated_passages.stored
+
+    def noted(df):
+        held.append(write(df))
+        return held[-1]
+
+    monkeypatch.setattr(repeated_passages, "stored", noted)
+    text, other = sentences(21, 2)
+    texts = [text] * 200 + [text[:70] + other]
+    rows = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(table(spark, texts)).collect()}
+    assert rows[0] == text.encode() and rows[200] == other.encode() and not any(rows[i] for i in range(1, 200))
+    compared = [t for t in held if "piece" in t.columns]
+    assert len(compared) == 1 and {r.id for r in compared[0].select("id").distinct().collect()} == {0, 200}
+
+
 def test_equal_prefixes_of_random_bytes():
     rng = np.random.default_rng(5)
     text = np.append(rng.choice(np.array([65, 66, 200], np.uint8), 600), 255).astype(np.uint8)
