@@ -30,6 +30,7 @@ from restock.session import stored
 CHUNKS = 8
 CHUNK_SYMBOLS = 7
 BLOCK_SHINGLES = 250_000
+BLOCK_SETS = 2_000  # a meeting holds matrices of sets x sets
 _ODD = mix(np.arange(1, 2 * CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)).reshape(2, -1) | np.uint64(1)
 
 
@@ -77,10 +78,13 @@ def _meetings(members: DataFrame, percent: int) -> DataFrame:
     """
     grade = F.floor(F.log(F.col("n")) / F.log(F.lit(max(1.05, 100 / percent)))).cast("int")
     members = members.withColumn("grade", grade)
-    graded = members.groupBy("component", "grade").agg(F.sum("n").alias("total"))
-    blocks = F.map_from_entries(F.collect_list(F.struct("grade", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))))
+    # In blocks: the larger of what the shingles and what the sets fill.
+    filled = F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("sets") / BLOCK_SETS)
+    graded = members.groupBy("component", "grade").agg(F.sum("n").alias("total"), F.count("*").alias("sets"))
+    blocks = F.map_from_entries(F.collect_list(F.struct("grade", F.ceil(filled).cast("int"))))
     # Set sizes give a neighbourhood a few dozen classes at most.
-    plan = graded.groupBy("component").agg(blocks.alias("blocks"), (F.sum("total") <= BLOCK_SHINGLES).alias("small"))
+    plan = graded.groupBy("component").agg(blocks.alias("blocks"),
+                                           ((F.sum("total") <= BLOCK_SHINGLES) & (F.sum("sets") <= BLOCK_SETS)).alias("small"))
     own = F.struct(F.col("grade").alias("g"), F.pmod(F.xxhash64("id"), F.col("blocks")[F.col("grade")]).cast("int").alias("b"))
 
     def others(step: int) -> Column:

@@ -73,9 +73,21 @@ def test_equal_prefixes_of_random_bytes():
         assert (group[a] == group[b]) == (data[a:a + 6] == data[b:b + 6])
 
 
-@pytest.mark.parametrize("block", [250_000, 300])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+def test_meetings_hold_a_bounded_number_of_short_sets(spark):
+    members = spark.range(9000).selectExpr("id", "10L n", "0L component")
+    meetings = near_duplicates._meetings(members, 80).groupBy("meeting", "side").count().collect()
+    held = {}
+    for r in meetings:
+        held[r.meeting] = held.get(r.meeting, 0) + r["count"]
+    assert max(held.values()) < 2.3 * near_duplicates.BLOCK_SETS
+    # Five blocks meet themselves and each other.
+    assert len(held) == 15
+
+
+@pytest.mark.parametrize("block, most", [(250_000, 2_000), (300, 2_000), (250_000, 4)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, most):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", most)
     rng, base, texts = random.Random(2), sentences(3, 3, 80), list(ODD)
     for b in base:
         for _ in range(15):
