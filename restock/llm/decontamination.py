@@ -3,12 +3,14 @@
 A seed hashes the words at the marked places of a fixed mask and ignores those between.
 Test items and documents are joined on these hashes, and each hit is verified by lining
 up the two texts and comparing the words around it.  The masks together hit every run of
-WINDOW words with at most two replaced, whichever two they are.
+WINDOW words with at most two replaced, whichever two they are.  Shorter items have masks of
+their own length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,10 @@ REPLACED = 2
 BLOCK_ITEMS = 20_000
 FILTER_BITS = 20
 
-# Words are runs of ASCII letters and digits and of all non-ASCII bytes.
+# Scripts without blanks between words, whose characters count as words, and their blanks and punctuation.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+_UNSPACED_GAPS = r"[\x{3000}-\x{3003}\x{3008}-\x{3011}\x{3014}-\x{301F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+# Other words are runs of ASCII letters and digits and of all non-ASCII bytes.
 _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -33,10 +38,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """One row for each document and test item that share a passage.
 
     A passage is shared if WINDOW words in a row agree in all but REPLACED places; of a
-    shorter item all words count, and one in six may differ.  Items of fewer than seven
-    words hold no seed and are not looked for.  Case and punctuation are ignored.  Columns: `key`, `item_key`, `matched_words` (most equal
-    words of the item in one alignment) and `start_word` (the document's word that stands
-    at the item's start in it; negative if the item's start is missing).
+    shorter item all words count, and one in six may differ, so items of fewer than six
+    words are found as exact copies.  Case and punctuation are ignored.  In scripts without
+    blanks, such as Chinese, Japanese and Thai, each character counts as a word.  Columns:
+    `key`, `item_key`, `matched_words` (most equal words of the item in one alignment) and
+    `start_word` (the document's word that stands at the item's start in it; negative if
+    the item's start is missing).
 
     The test items are sent to the tasks in blocks of `block_items`, so memory stays
     bounded for any number of them; the documents are read once for each block.  Null
@@ -72,11 +79,27 @@ def _batch(rows: list) -> pa.RecordBatch:
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the number of words before each row."""
-    data, offsets = flat(pc.utf8_lower(column))
+    spaced = pc.replace_substring_regex(pc.replace_substring_regex(column, _UNSPACED_GAPS, " "), _UNSPACED, r" \1 ")
+    data, offsets = flat(pc.utf8_lower(spaced))
     starts, ends, first = words(data, offsets, _GAPS)
     return span_hashes(data, starts, ends), first
 
 
+def replaceable(item_words: int) -> int:
+    """How many words of a passage may differ."""
+    return min(REPLACED, min(WINDOW, item_words) // 6)
+
+
+def short_masks(item_words: int) -> list[tuple[int, ...]]:
+    """Masks for an item shorter than WINDOW, one of which misses all replaced words, whichever they are.
+
+    With two parts more than words that may differ, leaving out each choice of that many parts is enough.
+    """
+    left_out = replaceable(item_words)
+    part = [i * (left_out + 2) // item_words for i in range(item_words)]
+    return [tuple(i for i in range(item_words) if part[i] not in out) for out in combinations(range(left_out + 2), left_out)]
+
+
 def seeds(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """The hash of the masked words from each word on."""
     n = max(0, len(hashes) - mask[-1])
@@ -93,21 +116,29 @@ class _Block:
         self.ids = batch.column("item")
         self.hashes, self.first = word_hashes(batch.column("text"))
         self.row = np.repeat(np.arange(len(self.ids)), np.diff(self.first))
-        self.seeds, self.places, self.filters = [], [], []
+        self.tables = []
+        sizes = np.diff(self.first)
         for mask in MASKS:
-            found = seeds(self.hashes, mask)
-            inside = np.flatnonzero(self.row[:len(found)] == self.row[mask[-1]:])
-            order = inside[np.argsort(found[inside], kind="stable")]
-            self.seeds.append(found[order])
-            self.places.append(order)
+            places = np.arange(max(0, len(self.hashes) - mask[-1]))
+            inside = (self.row[places] == self.row[places + mask[-1]]) & (sizes[self.row[places]] >= WINDOW)
+            self._add(mask, places[inside])
+        for size in range(1, WINDOW):
+            for mask in short_masks(size):
+                self._add(mask, self.first[:-1][sizes == size])
+
+    def _add(self, mask: tuple[int, ...], places: np.ndarray) -> None:
+        """Look for the seeds of a mask at these places."""
+        if len(places):
+            found = seeds(self.hashes, mask)[places]
+            order = np.argsort(found, kind="stable")
             present = np.zeros(1 << FILTER_BITS, bool)
-            present[found[order] >> np.uint64(64 - FILTER_BITS)] = True
-            self.filters.append(present)
+            present[found >> np.uint64(64 - FILTER_BITS)] = True
+            self.tables.append((mask, found[order], places[order], present))
 
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Pairs of a word's place in `hashes` and in the block where a seed agrees."""
-        pairs = []
-        for mask, known, places, present in zip(MASKS, self.seeds, self.places, self.filters):
+        pairs = [np.zeros((0, 2), np.int64)]
+        for mask, known, places, present in self.tables:
             found = seeds(hashes, mask)
             at = np.flatnonzero(present[found >> np.uint64(64 - FILTER_BITS)])
             low, high = (np.searchsorted(known, found[at], side) for side in ("left", "right"))
@@ -151,4 +182,4 @@ def _shared(equal: np.ndarray, item_words: int) -> bool:
     if len(equal) < size:
         return False
     total = np.concatenate([[0], np.cumsum(equal)])
-    return bool((total[size:] - total[:-size]).max() >= size - min(REPLACED, size // 6))
+    return bool((total[size:] - total[:-size]).max() >= size - replaceable(item_words))

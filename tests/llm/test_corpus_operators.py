@@ -279,6 +279,25 @@ def test_seeds_hit_every_pair_of_replaced_words():
                    for mask in decontamination.MASKS for o in range(window - mask[-1]))
 
 
+def test_short_items_are_hit_whichever_words_are_replaced():
+    for size in range(1, decontamination.WINDOW):
+        words = [f"w{i}" for i in range(size)]
+        block = decontamination._Block(pa.RecordBatch.from_pydict({"item": [5], "text": [" ".join(words)]}))
+        changes = list(itertools.combinations(range(size), size // 6))
+        texts = ["before " + " ".join("new" if i in c else w for i, w in enumerate(words)) + " after" for c in changes]
+        found = decontamination._matches(pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts}), block)
+        assert found.column("id").to_pylist() == list(range(len(texts)))
+        assert set(found.column("matched_words").to_pylist()) == {size - size // 6}
+
+
+def test_items_without_blanks_are_found(spark):
+    items = ["水的沸点是多少度？", "日本で一番高い山は何ですか。答えは富士山です", "เมืองหลวง", "two words"]
+    docs = ["问题：水的沸点是多少度，请回答", "「日本で一番高い山は何ですか。答えは富士山です」", "ชื่อเมืองหลวงคือ", "Two, words!", "two other words 水", *ODD]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_overlaps(table(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(4)}
+
+
 def test_benchmark_overlaps_tolerate_replaced_words(spark):
     items = sentences(10, 4, 20)
     changed = items[1].split()
