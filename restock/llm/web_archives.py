@@ -2,11 +2,13 @@
 
 Each record is a gzip member of its own.  The reader checks every member and record; where
 a check fails it searches for the next gzip header or version line from which a valid
-record can be read, goes on there, and reports the bytes in between as a gap.
+record can be read, goes on there, and reports the bytes in between as a gap.  Members of
+several records are searched in the same way, as far as they can be unpacked.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -24,9 +26,11 @@ from restock.session import stored
 VERSION = b"WARC/1.1"
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 32 << 20
+DAMAGED = "member is damaged"
 RECORD_ID = "<urn:page:{}>"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _HEADERS = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)*)\r\n")
 
 
@@ -103,53 +107,85 @@ class Gap:
 
 
 def salvage(data: bytes) -> Iterator[Record | Gap]:
-    """All valid records of an archive in their order, and a gap for each damaged stretch between them."""
+    """All valid records of an archive in their order, and a gap for each damaged stretch between them.
+
+    Records and gaps inside a gzip member have the start and end of the member, or of the
+    part of it that could be read.  From a damaged member only records with a digest are
+    taken, as others can't be checked.
+    """
     at = bad = 0
     reason = ""
     while at < len(data):
-        found = _read_at(data, at)
-        if isinstance(found, str):
-            reason = reason or found
+        found, end, wrong = _read_at(data, at)
+        if found or not wrong:
+            if bad < at:
+                yield Gap(bad, at, reason)
+            yield from found
+            at = bad = end
+            reason = wrong
+        else:
+            reason = reason or wrong
+            at += 1
+        if wrong:
             # Go on at the next place where a member or a record may start.
-            following = _START.search(data, at + 1)
+            following = _START.search(data, at)
             at = following.start() if following else len(data)
-            continue
-        if bad < at:
-            yield Gap(bad, at, reason)
-        records, at = found
-        yield from records
-        bad, reason = at, ""
     if bad < at:
         yield Gap(bad, at, reason)
 
 
-def _read_at(data: bytes, at: int) -> tuple[list[Record], int] | str:
-    """The records that start at a place and where they end, or what is wrong with them."""
+def _read_at(data: bytes, at: int) -> tuple[list[Record | Gap], int, str]:
+    """The records that start at a place with the gaps between them, where they end, and what is wrong there."""
     if data[at:at + 2] != b"\x1f\x8b":
         found = _record_at(data, at)
-        return found if isinstance(found, str) else ([found], found.end)
-    unpacker = zlib.decompressobj(31)
-    view, text, used = memoryview(data), [], at
-    try:
-        while not unpacker.eof:
-            if used >= len(data):
-                return "member is cut off"
-            text.append(unpacker.decompress(view[used:used + binary_files.PIECE]))
-            used += binary_files.PIECE
-    except zlib.error:
-        return "member is damaged"
-    end = min(used, len(data)) - len(unpacker.unused_data)
-    text, records, place = b"".join(text), [], 0
+        return ([], at, found) if isinstance(found, str) else ([found], found.end, "")
+    text, end, wrong = _unpacked(data, at)
+    inside, last, reason = [], 0, ""
+    place = 0
     while place < len(text):
-        found = _record_at(text, place)
+        found = _record_at(text, place, wrong == DAMAGED)
         if isinstance(found, str):
-            return found
-        place = found.end
-        records.append(Record(at, end, found.headers, found.block))
-    return records, end
-
-
-def _record_at(data: bytes, at: int) -> Record | str:
+            reason = reason or found
+            following = _VERSION_LINE.search(text, place + 1)
+            place = following.start() if following else len(text)
+            continue
+        if last < place:
+            inside.append(Gap(last, place, reason))
+        inside.append(found)
+        place = last = found.end
+        reason = ""
+    if not last and (text or wrong):
+        return [], at, wrong or reason
+    if wrong:
+        # The rest is searched from where the last valid record was unpacked, but for a byte: a full one may read the checksum.
+        unpacker = zlib.decompressobj(31)
+        unpacker.decompress(memoryview(data)[at:], last - 1)
+        end = len(data) - len(unpacker.unconsumed_tail)
+    elif last < len(text):
+        inside.append(Gap(last, len(text), reason))
+    return [Gap(at, end, x.reason) if isinstance(x, Gap) else Record(at, end, x.headers, x.block) for x in inside], end, wrong
+
+
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What can be unpacked of a gzip member, where it ends, and what is wrong with it."""
+    unpacker = zlib.decompressobj(31)
+    view, text, used, step = memoryview(data), [], at, binary_files.PIECE
+    while not unpacker.eof:
+        if used >= len(data):
+            return b"".join(text), len(data), "member is cut off"
+        before = unpacker.copy()
+        try:
+            text.append(unpacker.decompress(view[used:used + step]))
+            used += step
+        except zlib.error:
+            # An error takes the text of its whole step with it, so come closer in smaller ones.
+            if step == 1:
+                return b"".join(text), used, DAMAGED
+            unpacker, step = before, step // 2
+    return b"".join(text), min(used, len(data)) - len(unpacker.unused_data), ""
+
+
+def _record_at(data: bytes, at: int, digest_needed: bool = False) -> Record | str:
     head = _HEADERS.match(data, at)
     if not head:
         return "no record header"
@@ -161,11 +197,20 @@ def _record_at(data: bytes, at: int) -> Record | str:
         return "length doesn't fit"
     block = data[head.end():end]
     digest = headers.get("warc-block-digest", "")
-    if digest.startswith("sha256:") and digest[7:] != hashlib.sha256(block).hexdigest():
+    if (digest_needed or digest.startswith("sha256:")) and not _fits(digest, block):
         return "digest doesn't fit"
     return Record(at, end + 4, headers, block)
 
 
+def _fits(digest: str, block: bytes) -> bool:
+    """Whether a digest in hexadecimal or base 32 is that of the block."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    found = hashlib.new(kind.lower(), block).digest()
+    return value.lower() in (found.hex(), base64.b32encode(found).decode().lower())
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of all archives under `path`.
 

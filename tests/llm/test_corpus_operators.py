@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and library results on small made-up rows."""
 
+import gzip
 import hashlib
 import itertools
 import os
@@ -171,6 +172,27 @@ def test_salvage_recovers_later_records_and_logs_gaps():
         assert gaps == [(0, 4), (at, at + len(parts[1])), (after, after + len(parts[3]) - 20), (len(data) - 30, len(data))]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_salvage_reads_members_of_several_records(level):
+    # Deliberately corrupted archives, made up for this test.
+    rng = random.Random(12)
+    records = [web_archives.record(i, "http://a", None, rng.randbytes(3000).hex().encode(), "2024-01-01T00:00:00Z") for i in range(5)]
+    member = lambda parts: gzip.compress(b"".join(parts), level)
+    whole = member(records)
+    flipped = bytearray(whole)
+    flipped[-len(whole) // 10] ^= 0xFF
+    wrong_sum = whole[:-8] + bytes(4) + whole[-4:]
+    one_bad = member([*records[:2], records[2].replace(b"0", b"1"), *records[3:]])
+    other = web_archives.gzip_member(web_archives.record(9, "http://a", None, b"other", "2024-01-01T00:00:00Z"))
+    for data, kept, gaps in [(whole, "01234", 0), (one_bad, "0134", 1), (wrong_sum, "01234", 1), (bytes(flipped), "0123", 1),
+                             (whole[:len(whole) * 7 // 10], "012", 1)]:
+        for after, more in ((b"", ""), (other, "9")):
+            found = list(web_archives.salvage(data + after))
+            ids = [r.headers["warc-record-id"][10:-1] for r in found if isinstance(r, web_archives.Record)]
+            assert "".join(ids) == kept + more
+            assert sum(isinstance(g, web_archives.Gap) for g in found) == gaps
+
+
 def test_tree_encoding_equals_encoding_at_once():
     codec = bpe.TreeCodec(bpe.read_ranks(), leaf_chars=1)
     rng = random.Random(7)
