@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import (bpe, decontamination, exact_search, language, near_duplicates, pseudonyms, repeated_passages,
-                         token_files, toxicity, web_archives)
+from restock.llm import (bpe, decontamination, exact_search, language, near_duplicates, phrases, pseudonyms,
+                         repeated_passages, token_files, toxicity, web_archives, word_bpe)
 from restock.session import output_root, table_path
 
 END_OF_TEXT = 2
@@ -74,14 +74,30 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("headers")["warc-type"].alias("record_type"), number("warc-refers-to").alias("refers_to"))
 
 
+def _token_digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to byte-level BPE tokens and decode them again."""
     ranks = bpe.read_ranks()
     encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).select("doc_id", "token_ids")
-    return bpe.decode(encoded, ranks).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _token_digests(bpe.decode(encoded, ranks))
+
+
+def word_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document to lower-case word tokens and decode them again."""
+    tokenizer = word_bpe.read_tokenizer()
+    encoded = word_bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
+    return _token_digests(word_bpe.decode(encoded.select("doc_id", "token_ids"), tokenizer))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most against chance."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
