@@ -35,10 +35,10 @@ def test_word_bpe_equals_the_library(spark):
     assert word_bpe.encode(table(spark, []), tokenizer).count() == 0
 
 
-def test_long_words_take_time_in_proportion():
+def test_a_long_word_is_covered_by_its_tokens():
     codec = word_bpe.PrefixCodec(word_bpe.read_tokenizer())
-    ids = codec.word("ab" * 200_000)
-    assert sum(codec.sizes[i] for i in ids) == 400_000
+    ids, _ = codec.chunks(["ab" * 10_000])
+    assert codec.size[ids].sum() == 20_000
 
 
 def test_word_bpe_refuses_merges_out_of_order():
