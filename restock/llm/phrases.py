@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from restock.llm.columns import LOWER, flat, mix, slices, span_hashes, words
 from restock.session import stored
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
 MAP_BITS = 1 << 26
 BUCKETS = 64
 COUNTS = "lang string, phrase string, size int, hash long, count long"
