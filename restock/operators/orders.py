@@ -34,20 +34,36 @@ def po_quantity_choices(po_qty: DataFrame, duplicates: str = "fan_out") -> DataF
 
 
 def po_combinations(choices: DataFrame) -> DataFrame:
-    """Per item, every way of choosing one quantity per order, as maps label -> quantity.
+    """Per item, how many ways there are to choose one quantity from each order, and what to choose from.
 
-    When one order lists an item twice with different quantities, the purchasing
-    sheet shows one row per choice; this builds those choices with higher-order
-    functions inside one row per item, without joins between orders.
+    Each order in `orders` has its sorted quantities and a `stride`, the number of
+    combinations of the orders before it.  The combinations are numbered from 0, so that
+    `with_combinations` can tell from its number alone what each of them holds.
     """
-    per_item = choices.groupBy("item").agg(
-        F.array_sort(F.collect_list(F.struct("po_label", "qs"))).alias("orders"))
-    empty = F.create_map().cast("map<string,double>")
-    combos = F.aggregate(
-        F.col("orders"), F.array(empty),
-        lambda acc, o: F.flatten(F.transform(
-            acc, lambda m: F.transform(o["qs"], lambda q: F.map_concat(m, F.create_map(o["po_label"], q))))))
-    return per_item.select("item", combos.alias("combos"))
+    per_item = choices.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("po_label", "qs"))).alias("orders"))
+    start = F.struct(F.lit(1).cast("long").alias("n"), F.array().cast(
+        "array<struct<po_label:string,qs:array<double>,stride:bigint>>").alias("orders"))
+    numbered = F.aggregate("orders", start, lambda acc, o: F.struct(
+        (acc["n"] * F.size(o["qs"])).alias("n"),
+        F.array_append(acc["orders"], F.struct(o["po_label"], o["qs"], acc["n"].alias("stride"))).alias("orders")))
+    return per_item.select("item", numbered.alias("c")).select("item", F.col("c.n").alias("combinations"), "c.orders")
+
+
+def with_combinations(rows: DataFrame, block: int = 10_000) -> DataFrame:
+    """One row for each combination of an item's orders, as a map `po_qty` from label to quantity.
+
+    When one order lists an item twice with different quantities, the purchasing sheet shows
+    one row per choice.  Rows without orders stay single, with an empty map.  Numbers are dealt
+    out in blocks, so no row ever holds all combinations of an item.
+    """
+    last = F.coalesce(F.col("combinations"), F.lit(1)) - 1
+    numbers = F.sequence(F.col("first"), F.least(F.col("first") + (block - 1), last))
+    chosen = F.transform("orders", lambda o: F.struct(
+        o["po_label"], F.get(o["qs"], (F.col("nth") % (o["stride"] * F.size(o["qs"])) / o["stride"]).cast("int"))))
+    return (rows.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(block).cast("long"))))
+            .withColumn("nth", F.explode(numbers))
+            .withColumn("po_qty", F.coalesce(F.map_from_entries(chosen), F.create_map().cast("map<string,double>")))
+            .drop("first", "nth", "combinations", "orders"))
 
 
 def open_lines(current: DataFrame) -> DataFrame:

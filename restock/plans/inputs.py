@@ -6,16 +6,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from restock import schemas
 from restock.config import DEFAULT, PlanConfig
 from restock.operators.catalog import plan_items, stock_list
 from restock.operators.demand import monthly_sales
 from restock.operators.orders import po_quantities
 from restock.operators.quotes import quote_lines
+from restock.session import table_path
 from restock.sources.items import item_entries
 from restock.sources.orders import latest_documents, order_headers, watched_documents
 from restock.sources.sales import (SALES_COLUMNS, extract_window_lines, read_sales_table,
                                    table_window_lines, valid_sales)
-from restock.sources.tables import read_table
+from restock.sources.tables import read_first_available, read_table
 from restock.sources.window import report_window
 
 
@@ -25,17 +27,20 @@ class Inputs:
     Everything is a lazy DataFrame except the report window, which is validated
     once and turned into literal bounds.  With `sales_table` (the typed sales
     table written by the ingest), sales are read from it instead of the raw
-    extracts, and window reports read only the window's month partitions.
+    extracts, and window reports read only the window's month partitions.  Tables missing
+    in the data folder are looked for in `fallback_dir`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT,
-                 window: tuple | None = None, sales_table: str | None = None):
+                 window: tuple | None = None, sales_table: str | None = None, fallback_dir: str | None = None):
         self.spark, self.data_dir, self.cfg = spark, data_dir, cfg
         self._window = window
-        self.sales_table = sales_table
+        self.sales_table, self.fallback_dir = sales_table, fallback_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if not self.fallback_dir:
+            return read_table(self.spark, self.data_dir, name)
+        return read_first_available(self.spark, [table_path(d, name) for d in (self.data_dir, self.fallback_dir)], schemas.TABLES[name])
 
     @cached_property
     def window(self):

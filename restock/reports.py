@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock import schemas
 from restock.operators import approx, buying, catalog_checks, corrections, plan_views, sales_analysis, timeseries
 from restock.operators import orders as order_ops
 from restock.operators.anomalies import sales_line_anomalies as _anomalies
@@ -34,10 +35,12 @@ from restock.operators.quotes import supplier_quote_summary as _supplier_quote_s
 from restock.operators.replay import reorder_rule_replay as _reorder_rule_replay
 from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.plans.inputs import Inputs
+from restock.plans.job import publish_landed
+from restock.plans.landed import LandedInputs
 from restock.plans.plan import base_plan as _base_plan
 from restock.plans.plan import replenishment_plan as _replenishment_plan
 from restock.plans.plan import sheet_cells
-from restock.session import dataset_key, output_root
+from restock.session import dataset_key, output_root, table_path
 from restock.sinks.current_orders import read_current, upsert_documents
 from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
 from restock.sinks.versioned import read_latest, write_version
@@ -487,3 +490,11 @@ def plan_latest_write(spark: SparkSession, data_dir: str, sales_table: str | Non
     base = _base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg)
     write_latest(_replenishment_plan(base, inp.quote_lines(), ordered=False), root)
     return read_latest_plan(spark, root).orderBy("item")
+
+
+def plan_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the plan straight from landed workbooks and JSON files, and return it as stored."""
+    files = spark.read.schema(schemas.LANDED_FILES).parquet(table_path(data_dir, "landed_files"))
+    root = _out(spark, data_dir, "landed_plan")
+    publish_landed(LandedInputs(spark, files), root)
+    return read_latest_plan(spark, f"{root}/latest").orderBy("item")

@@ -90,6 +90,12 @@ PO_DOCUMENTS = T.StructType(
     )
 )
 
+# An order as the accounting service answers it.
+PO_RESPONSE = T.StructType(
+    _fields(*[(n, STRING) for n in ("UID", "Number", "Comment", "PromisedDate", "JournalMemo", "ShippingMethod", "Status")],
+            ("Lines", T.ArrayType(PO_LINE, True)))
+)
+
 PO_WATCHLIST = T.StructType(_fields(("po_number", STRING), ("note", STRING)))
 
 REPORT_WINDOW = T.StructType(_fields(("start_date", TS), ("end_date", TS)))
@@ -98,6 +104,12 @@ QUOTE_GRID = T.StructType(
     _fields(("report_id", STRING), ("row_no", T.LongType()), *[(f"c{i}", STRING) for i in range(11)])
 )
 
+# File copies as they land: `location` is "main", or "fallback" for the second place to look.
+LANDED_FILES = T.StructType(
+    _fields(("file_id", T.LongType()), ("kind", STRING), ("name", STRING), ("location", STRING), ("fetched_at", TS),
+            ("content", T.BinaryType()))
+)
+
 TABLES = {
     "invoice_history": INVOICE_HISTORY,
     "invoice_recent": INVOICE_RECENT,

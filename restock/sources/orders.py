@@ -33,14 +33,9 @@ def read_order_responses(spark, path: str) -> DataFrame:
     """
     from pyspark.sql import types as T
 
-    line = T.StructType([T.StructField("RowID", T.LongType()), T.StructField("Type", T.StringType()),
-                         T.StructField("Description", T.StringType()), T.StructField("BillQuantity", T.DoubleType()),
-                         T.StructField("Item", T.StructType([T.StructField("Number", T.StringType()),
-                                                             T.StructField("UID", T.StringType())]))])
-    order = T.StructType([T.StructField(n, T.StringType()) for n in
-                          ["UID", "Number", "Comment", "PromisedDate", "JournalMemo", "ShippingMethod", "Status"]]
-                         + [T.StructField("Lines", T.ArrayType(line))])
-    schema = T.StructType([T.StructField("Items", T.ArrayType(order))])
+    from restock import schemas
+
+    schema = T.StructType([T.StructField("Items", T.ArrayType(schemas.PO_RESPONSE))])
     docs = (spark.read.schema(schema).option("multiLine", True).json(path)
             .select(F.col("_metadata.file_path").alias("file"), "_metadata.file_modification_time",
                     F.posexplode("Items").alias("pos", "o")))

@@ -26,6 +26,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 ROWS_AT_ONCE = 10_000
+DATE_TEXT = "%d/%m/%Y"
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -82,7 +83,7 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
 
 
-def _cell_text(c: ET.Element, shared: list[str], dates: set[int], day_zero: dt.datetime) -> str | None:
+def _cell(c: ET.Element, shared: list[str], dates: set[int], day_zero: dt.datetime) -> str | dt.datetime | None:
     kind, v = c.get("t"), c.find("m:v", _NS)
     if kind == "inlineStr":
         return "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t")) or None
@@ -95,14 +96,15 @@ def _cell_text(c: ET.Element, shared: list[str], dates: set[int], day_zero: dt.d
     if kind in ("str", "e"):
         return v.text
     if int(c.get("s", 0)) in dates:
-        return (day_zero + dt.timedelta(days=float(v.text))).strftime("%d/%m/%Y")
+        # Days are stored as fractions; whole milliseconds are what they stand for.
+        return day_zero + dt.timedelta(milliseconds=round(float(v.text) * 86_400_000))
     return _number_text(v.text)
 
 
-def sheet_rows(data: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | None]]]:
+def sheet_cells(data: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | dt.datetime | None]]]:
     """Row number and all cells of each row of a sheet (the first one by default), read row by row.
 
-    Blank cells are None, dates read dd/mm/yyyy, and a row ends with its last cell.
+    Cells are text, but for dates; blank ones are None, and a row ends with its last cell.
     """
     z = zipfile.ZipFile(io.BytesIO(data))
     shared, dates, wb = _shared_strings(z), _date_styles(z), ET.fromstring(z.read("xl/workbook.xml"))
@@ -113,16 +115,22 @@ def sheet_rows(data: bytes, sheet: str | None = None) -> Iterator[tuple[int, lis
         for _, row in ET.iterparse(part):
             if row.tag != f"{{{_NS['m']}}}row":
                 continue
-            cells: list[str | None] = []
+            cells: list[str | dt.datetime | None] = []
             for c in row.findall("m:c", _NS):
                 if m := _REF.fullmatch(c.get("r", "")):
                     j = _col_index(m.group(1))
                     cells += [None] * (j + 1 - len(cells))
-                    cells[j] = _cell_text(c, shared, dates, day_zero)
+                    cells[j] = _cell(c, shared, dates, day_zero)
             yield int(row.get("r")), cells
             row.clear()
 
 
+def sheet_rows(data: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | None]]]:
+    """As `sheet_cells`, with dates as dd/mm/yyyy text."""
+    for row_no, cells in sheet_cells(data, sheet):
+        yield row_no, [c.strftime(DATE_TEXT) if isinstance(c, dt.datetime) else c for c in cells]
+
+
 def decode_workbook(data: bytes, report_id: str, n_cols: int, sheet: str | None = None) -> Iterator[tuple]:
     """Rows of a sheet as (report_id, row_no, n_cols cells, list of the cells after them or None)."""
     for row_no, cells in sheet_rows(data, sheet):

@@ -5,8 +5,10 @@ import itertools
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from restock import reports
+from restock.operators.orders import po_combinations, po_quantity_choices, with_combinations
 from tests.helpers import canon, data_dir
 
 
@@ -51,3 +53,14 @@ def test_plan_writers_round_trip(spark):
     assert canon(latest) == canon([tuple(r) for r in reports.replenishment_plan(spark, d).collect()])
     again = [tuple(r) for r in reports.plan_latest_write(spark, d).collect()]
     assert canon(again) == canon(latest)
+
+
+def test_an_item_on_many_orders_gets_every_combination(spark):
+    lines = [("23-1", f"order {i:02d}", q) for i in range(18) for q in (1.0, 2.0)]
+    orders = po_combinations(po_quantity_choices(spark.createDataFrame(lines, "item string, po_label string, quantity double")))
+    assert [(r.combinations, len(r.orders)) for r in orders.collect()] == [(2 ** 18, 18)]
+    rows = with_combinations(orders)
+    total = F.aggregate(F.map_values("po_qty"), F.lit(0.0), lambda a, q: a + q)
+    found = rows.select(F.to_json("po_qty").alias("choice"), total.alias("total")).agg(
+        F.count("*"), F.countDistinct("choice"), F.min("total"), F.max("total")).first()
+    assert tuple(found) == (2 ** 18, 2 ** 18, 18.0, 36.0)
