@@ -1,10 +1,9 @@
 """The current-order table: latest fetched version of every purchase order.
 
-Each load merges a batch of fetched documents into the table and writes the
-result as a new version (see `versioned`).  Keeping the greatest
-(fetched_at, doc_id) per uid is associative, commutative and idempotent, so
-loading batches in any order, or loading one twice, gives the same table; an
-interrupted load leaves the previous version current, and rerunning it is safe.
+Each load adds the latest documents of its batch as a change (see `change_table`).  Keeping
+the greatest (fetched_at, doc_id) per uid is associative, commutative and idempotent, so
+loading batches in any order, or loading one twice, gives the same table; an interrupted load
+leaves the table as it was, and rerunning it is safe.
 """
 
 from __future__ import annotations
@@ -12,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from restock import schemas
-from restock.sinks.versioned import read_latest, write_version
+from restock.sinks.change_table import ChangeTable
 from restock.sources.orders import PO_COLUMNS, latest_documents
 
 
+def _table(spark: SparkSession, root: str) -> ChangeTable:
+    return ChangeTable(spark, root, lambda rows: latest_documents(rows).select(*PO_COLUMNS))
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    df = read_latest(spark, root)
-    return None if df is None else df.select(*PO_COLUMNS)
+    return _table(spark, root).read()
 
 
 def upsert_documents(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge `batch` (po_documents rows) into the table under `root`; returns the new version."""
+    """Merge `batch` (po_documents rows) into the table under `root`; returns the number of the change."""
     batch = batch.select(*[f.name for f in schemas.PO_DOCUMENTS.fields])
-    current = read_current(spark, root)
-    merged = batch if current is None else batch.unionByName(current.select(*batch.columns))
-    return write_version(latest_documents(merged).select(*PO_COLUMNS), root)
+    return _table(spark, root).apply(latest_documents(batch).select(*PO_COLUMNS))

@@ -1,7 +1,8 @@
 """Streaming jobs.  Each takes its source folder(s) and a state root folder.
 
 Under `state_root` a job keeps `checkpoint/` (offsets, processed files and
-operator state) and `table/` (its output).  Jobs run with an available-now
+operator state) and its output: `table/`, or `base/` and `changes/` where results are
+updated in place.  Jobs run with an available-now
 trigger: they process everything landed so far and stop; running them again
 later processes only what landed since.  `max_files` bounds the files per
 micro-batch so a large backlog is processed in steps.
@@ -27,8 +28,8 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def _run_upsert(agg: DataFrame, state_root: str, keys: list[str], name: str, changes: bool = False) -> None:
-    sink = upsert_sink(f"{state_root}/table", keys, f"{state_root}/changes" if changes else None)
+def _run_upsert(agg: DataFrame, state_root: str, keys: list[str], name: str) -> None:
+    sink = upsert_sink(state_root, keys)
     q = (agg.writeStream.queryName(name).outputMode("update")
          .foreachBatch(sink)
          .option("checkpointLocation", f"{state_root}/checkpoint")
@@ -36,8 +37,8 @@ def _run_upsert(agg: DataFrame, state_root: str, keys: list[str], name: str, cha
     q.awaitTermination()
 
 
-def _result(spark: SparkSession, state_root: str, schema: str) -> DataFrame:
-    df = read_table(spark, f"{state_root}/table")
+def _result(spark: SparkSession, state_root: str, keys: list[str], schema: str) -> DataFrame:
+    df = read_table(spark, state_root, keys)
     return df if df is not None else spark.createDataFrame([], schema)
 
 
@@ -51,8 +52,8 @@ def monthly_sales_stream(spark: SparkSession, source: str, state_root: str, max_
         F.col("item").isNotNull() & F.col("invoice_date").isNotNull())
     agg = lines.groupBy("item", month_start(F.col("invoice_date")).alias("month")).agg(
         F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"), F.count(F.lit(1)).alias("lines"))
-    _run_upsert(agg, state_root, ["item", "month"], "monthly_sales_stream", changes=True)
-    return _result(spark, state_root, "item string, month date, quantity double, lines bigint")
+    _run_upsert(agg, state_root, ["item", "month"], "monthly_sales_stream")
+    return _result(spark, state_root, ["item", "month"], "item string, month date, quantity double, lines bigint")
 
 
 def item_running_totals_stream(spark: SparkSession, source: str, state_root: str, max_files: int = 1) -> DataFrame:
@@ -62,7 +63,7 @@ def item_running_totals_stream(spark: SparkSession, source: str, state_root: str
         F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"), F.count(F.lit(1)).alias("lines"),
         F.max("invoice_date").alias("last_invoice_date"), F.max("posted_at").alias("last_posted_at"))
     _run_upsert(agg, state_root, ["item"], "item_running_totals_stream")
-    return _result(spark, state_root, "item string, quantity double, lines bigint, "
+    return _result(spark, state_root, ["item"], "item string, quantity double, lines bigint, "
                                       "last_invoice_date timestamp_ntz, last_posted_at timestamp_ntz")
 
 
@@ -122,7 +123,7 @@ def po_current_stream(spark: SparkSession, source: str, state_root: str, max_fil
     agg = docs.groupBy("uid").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "doc_id")).alias("d"))
     flat = agg.select("uid", *[F.col(f"d.{c}").alias(c) for c in cols])
     _run_upsert(flat, state_root, ["uid"], "po_current_stream")
-    return _result(spark, state_root, "uid string, doc_id bigint, fetched_at timestamp_ntz, number string, "
+    return _result(spark, state_root, ["uid"], "uid string, doc_id bigint, fetched_at timestamp_ntz, number string, "
                                       "status string, promised_date string")
 
 
@@ -195,4 +196,4 @@ def incremental_monthly_sales(spark: SparkSession, history_source: str, recent_s
     agg = lines.groupBy("item", month_start(F.col("invoice_date")).alias("month")).agg(
         F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"))
     _run_upsert(agg, state_root, ["item", "month"], "incremental_monthly_sales")
-    return _result(spark, state_root, "item string, month date, quantity double")
+    return _result(spark, state_root, ["item", "month"], "item string, month date, quantity double")

@@ -1,53 +1,24 @@
 """A keyed table updated by micro-batches, as the sink of a streaming aggregation.
 
-In update mode a streaming aggregation emits the complete new value of every key
-that changed in the batch.  Applying a batch replaces those keys (nulls in keys
-match nulls) and writes the result as table version `batch_id`.  If the stream
-restarts and replays a batch whose version is already committed, the write is
-skipped, so each batch is applied exactly once.  Readers see the newest
-committed version only.
+In update mode a streaming aggregation emits the complete new value of every key that
+changed in the batch.  Each batch becomes a change of the table with the batch's id, so a
+replayed batch changes nothing (see `sinks.change_table`).  The change files are also a feed
+of what changed, for readers further on.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.sinks.versioned import committed_versions, read_latest, write_version
-
-
-def apply_batch(spark: SparkSession, root: str, keys: list[str], batch: DataFrame, batch_id: int) -> None:
-    if batch_id in committed_versions(spark, root):
-        return
-    current = read_latest(spark, root)
-    if current is None:
-        merged = batch
-    else:
-        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in keys])
-        kept = current.join(batch.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns))
-    # the new version goes to its own folder, so reading the previous one while writing is safe
-    write_version(merged, root, batch_id)
-
+from restock.sinks.change_table import ChangeTable, newest_rows
 
-def upsert_sink(root: str, keys: list[str], changes_root: str | None = None):
-    """`foreachBatch` function that upserts each micro-batch into the keyed table at `root`.
 
-    With `changes_root`, the batch's changed rows are also written there as folder
-    `batch=<id>` (replaced on replay), a feed of what changed for downstream readers.
-    """
+def upsert_sink(root: str, keys: list[str]):
+    """`foreachBatch` function that upserts each micro-batch into the keyed table at `root`."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if changes_root:
-            batch = batch.persist()
-            batch.write.mode("overwrite").parquet(f"{changes_root}/batch={batch_id:012d}")
-        try:
-            apply_batch(batch.sparkSession, root, keys, batch, batch_id)
-        finally:
-            if changes_root:
-                batch.unpersist()
+        ChangeTable(batch.sparkSession, root, newest_rows(keys)).apply(batch, batch_id)
     return sink
 
 
-def read_table(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_latest(spark, root)
+def read_table(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    return ChangeTable(spark, root, newest_rows(keys)).read()
