@@ -33,7 +33,6 @@ def item_totals(monthly: DataFrame, with_map: bool = False) -> DataFrame:
     return monthly.groupBy("item").agg(*aggs)
 
 
-
 def monthly_sales_two_windows(lines: DataFrame, first: tuple, second: tuple) -> tuple[DataFrame, DataFrame]:
     """Monthly net sales for two report windows from one pass over the lines.
 
@@ -52,3 +51,21 @@ def monthly_sales_two_windows(lines: DataFrame, first: tuple, second: tuple) ->
     one = both.where(F.col("n1") > 0).select("item", "month", F.coalesce("q1", F.lit(0.0)).alias("quantity"))
     two = both.where(F.col("n2") > 0).select("item", "month", F.coalesce("q2", F.lit(0.0)).alias("quantity"))
     return one, two
+
+
+def monthly_sales_by_cutoff(lines: DataFrame) -> DataFrame:
+    """Monthly net sales, and what they were at midnight before each month's last day, from one pass.
+
+    `lines` have an item.  `early_quantity` is null for an item without a line by then.
+    """
+    early = F.col("invoice_date") <= F.last_day("invoice_date").cast("timestamp_ntz")
+    q = F.coalesce("quantity", F.lit(0.0))
+    return lines.groupBy("item", month_start(F.col("invoice_date")).alias("month")).agg(
+        F.sum(q).alias("quantity"), F.sum(F.when(early, q)).alias("early_quantity"))
+
+
+def monthly_sales_until(by_cutoff: DataFrame, last_day) -> DataFrame:
+    """The monthly sales of a window that ends at midnight before the last day of a month."""
+    month = F.lit(last_day.replace(day=1))
+    quantity = F.when(F.col("month") < month, F.col("quantity")).when(F.col("month") == month, F.col("early_quantity"))
+    return by_cutoff.select("item", "month", quantity.alias("quantity")).where("quantity is not null")

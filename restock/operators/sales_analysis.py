@@ -76,9 +76,28 @@ def returns_rate(sales: DataFrame) -> DataFrame:
 def unknown_sale_items(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """Sold item texts matching no item-master number exactly (the plan drops their sales)."""
     known = entries.select(F.col("number").alias("item")).where(F.col("item").isNotNull()).distinct()
-    return (lines.join(known, "item", "left_anti").groupBy("item")
+    return (lines.groupBy("item")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(_qty0()).alias("quantity"),
-                 F.min("invoice_date").alias("first_date"), F.max("invoice_date").alias("last_date")))
+                 F.min("invoice_date").alias("first_date"), F.max("invoice_date").alias("last_date"))
+            .join(known, "item", "left_anti"))
+
+
+def sales_totals(lines: DataFrame) -> DataFrame:
+    """Lines, quantity and amount per item and month, per item, per month, per customer and in all.
+
+    One row per item, month and customer goes into the grouping sets, however many lines it
+    has.  Null items and customers are groups of their own; `level` tells them from totals.
+    """
+    keys = ["item", "month", "customer"]
+    each = lines.groupBy("item", month_start(F.col("invoice_date")).alias("month"), "customer").agg(
+        F.count("*").alias("lines"), F.sum(_qty0()).alias("quantity"), F.sum(F.coalesce("amount", F.lit(0.0))).alias("amount"))
+    levels = {"item_month": ["item", "month"], "item": ["item"], "month": ["month"], "customer": ["customer"], "total": []}
+    # Bits of the grouping id stand for the keys that a row is not grouped by, the last key's bit lowest.
+    ids = {level: sum(4 >> i for i, key in enumerate(keys) if key not in named) for level, named in levels.items()}
+    names = F.create_map(*(F.lit(x) for level, number in ids.items() for x in (number, level)))
+    return (each.groupingSets([[F.col(c) for c in named] for named in levels.values()], *keys)
+            .agg(F.grouping_id().alias("id"), *(F.sum(c).alias(c) for c in ("lines", "quantity", "amount")))
+            .select(names[F.col("id").cast("int")].alias("level"), *keys, "lines", "quantity", "amount"))
 
 
 def key_form(c: Column) -> Column:

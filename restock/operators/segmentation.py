@@ -60,6 +60,8 @@ def item_segmentation(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     """
     ensure_checkpoint_dir(sales.sparkSession)
     feats = item_features(sales).checkpoint()
+    if feats.isEmpty():
+        return feats.select("item", *FEATURES, "volume", F.lit(0).alias("segment"))
     vec = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(feats)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec)
     scaled = scaler.transform(vec)

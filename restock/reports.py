@@ -25,26 +25,30 @@ from restock.operators.anomalies import sales_line_anomalies as _anomalies
 from restock.operators.baskets import items_bought_together as _items_bought_together
 from restock.operators.catalog import STOCK_LIST_COLUMNS
 from restock.operators.demand import monthly_sales as _monthly_sales
-from restock.operators.demand import monthly_sales_two_windows
+from restock.operators.demand import monthly_sales_by_cutoff, monthly_sales_two_windows, monthly_sales_until
 from restock.operators.forecast import backtest, history_monthly, level_forecast
 from restock.operators.identity import item_identity_clusters as _clusters
+from restock.operators.item_history import item_history as _item_history
 from restock.operators.metrics import add_metrics
 from restock.operators.quotes import quote_matrix as _quote_matrix
 from restock.operators.quotes import supplier_lead_times as _supplier_lead_times
 from restock.operators.quotes import supplier_quote_summary as _supplier_quote_summary
 from restock.operators.replay import reorder_rule_replay as _reorder_rule_replay
 from restock.operators.segmentation import item_segmentation as _segmentation
+from restock.operators.service_level import service_level_reorder_qty as _service_level_reorder_qty
+from restock.operators.spelling import misspelt_items as _misspelt_items
 from restock.plans.inputs import Inputs
 from restock.plans.job import publish_landed
 from restock.plans.landed import LandedInputs
 from restock.plans.plan import base_plan as _base_plan
 from restock.plans.plan import replenishment_plan as _replenishment_plan
 from restock.plans.plan import sheet_cells
-from restock.session import dataset_key, output_root, table_path
+from restock.session import dataset_key, output_root, stored, table_path
 from restock.sinks.current_orders import read_current, upsert_documents
 from restock.sinks.plan_store import read_latest_plan, read_snapshot, write_latest, write_snapshot
+from restock.sinks.publications import Publications
 from restock.sinks.versioned import read_latest, write_version
-from restock.sources.items import ITEM_COLUMNS, write_item_table
+from restock.sources.items import ITEM_COLUMNS, item_entries, write_item_table
 from restock.sources.sales import (QUARANTINE_COLUMNS, SALES_COLUMNS, extract_window_lines, with_line_key,
                                    write_sales_tables)
 from restock.sources.window import shift_months
@@ -158,6 +162,19 @@ def item_key_variants(spark: SparkSession, data_dir: str, sales_table: str | Non
     return sales_analysis.item_key_variants(inp.sales(), inp.entries())
 
 
+def misspelt_items(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
+    """Sold item texts unknown to the item master, with the numbers one typing slip away."""
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
+    return _misspelt_items(inp.sales(), inp.entries())
+
+
+def sales_totals(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
+    """The window's sales per item and month, with totals per item, month and customer and in all."""
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
+    inside = F.col("invoice_date").between(F.lit(inp.start), F.lit(inp.end))
+    return sales_analysis.sales_totals(inp.sales().where(inside))
+
+
 def extract_overlap_lines(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Lines present in both extracts, per invoice month."""
     return sales_analysis.extract_overlap_lines(Inputs(spark, data_dir, sales_table=sales_table).sales())
@@ -337,6 +354,12 @@ def lead_time_reorder_qty(spark: SparkSession, data_dir: str, sales_table: str |
                                         order_ops.po_incoming_by_item(inp.current_orders()))
 
 
+def service_level_reorder_qty(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
+    """Reorder quantity that avoids a stockout with 95% probability until the next order arrives."""
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
+    return _service_level_reorder_qty(lead_time_reorder_qty(spark, data_dir, sales_table), inp.monthly(), inp.start, inp.end)
+
+
 def reorder_rule_replay(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Stockouts and stock that the reorder rule would have caused, with deliveries after two months."""
     inp = Inputs(spark, data_dir, sales_table=sales_table)
@@ -463,6 +486,13 @@ def item_master_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*ITEM_COLUMNS)
 
 
+def item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the validity periods of every item's stock, price and status, and return them."""
+    inp, root = Inputs(spark, data_dir), _out(spark, data_dir, "item_history")
+    write_version(_item_history(item_entries(inp.table("item_pages"), position=True), inp.cfg), root)
+    return read_latest(spark, root)
+
+
 def po_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed order documents into the current-order table and return it."""
     root = _out(spark, data_dir, "po_current")
@@ -492,6 +522,21 @@ def plan_latest_write(spark: SparkSession, data_dir: str, sales_table: str | Non
     return read_latest_plan(spark, root).orderBy("item")
 
 
+def plan_versions(spark: SparkSession, data_dir: str, sales_table: str | None = None, keep_days: int = 90) -> DataFrame:
+    """Publish the plan metrics as they were at the end of each month of the window, and return the versions kept."""
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
+    first, months = inp.start.date().replace(day=1), (inp.end.year - inp.start.year) * 12 + inp.end.month - inp.start.month + 1
+    ends = [shift_months(first, n + 1) - dt.timedelta(days=1) for n in range(months)]
+    window = (inp.start, dt.datetime.combine(ends[-1], dt.time()))
+    span = Inputs(spark, data_dir, inp.cfg, window=window, sales_table=sales_table)
+    monthly, items = stored(monthly_sales_by_cutoff(span.window_lines())), stored(inp.plan_items())
+    published = Publications(spark, _out(spark, data_dir, "plan_versions"))
+    for end in ends:
+        published.publish(add_metrics(items, monthly_sales_until(monthly, end), inp.cfg), end)
+    published.expire(keep_days)
+    return published.read()
+
+
 def plan_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the plan straight from landed workbooks and JSON files, and return it as stored."""
     files = spark.read.schema(schemas.LANDED_FILES).parquet(table_path(data_dir, "landed_files"))

@@ -22,3 +22,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

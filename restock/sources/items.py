@@ -14,14 +14,15 @@ _CUSTOM = [("CustomField1", "bin_loc", "bin_present"), ("CustomField2", "barcode
            ("CustomField3", "bale_text", "bale_present"), ("CustomList2", "price_text", "price_present")]
 
 
-def item_entries(pages: DataFrame) -> DataFrame:
+def item_entries(pages: DataFrame, position: bool = False) -> DataFrame:
     """One row per element of `items` in every page, both fetch orders, nothing deduplicated.
 
-    Pages hold a bounded number of items, so the explode stays within one task's memory.
+    With `position`, each entry also has its place in the page.  Pages hold a bounded number
+    of items, so the explode stays within one task's memory.
     """
-    e = pages.select("page_id", "fetched_at", "sort_order", F.explode("items").alias("e"))
+    e = pages.select("page_id", "fetched_at", "sort_order", F.posexplode("items").alias("position", "e"))
     cols = [
-        "page_id", "fetched_at", "sort_order",
+        *["position"] * position, "page_id", "fetched_at", "sort_order",
         F.col("e.UID").alias("uid"), F.col("e.Number").alias("number"),
         F.col("e.Name").alias("name"), F.col("e.IsActive").alias("is_active"),
         F.col("e.QuantityOnHand").alias("on_hand"), F.col("e.QuantityCommitted").alias("committed"),
