@@ -24,6 +24,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a plain folder, which tasks can open without Spark."""
+    return _fs(spark, path)[1].getUri().getScheme() == "file"
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made."""
     p, fs = _fs(spark, path)
