@@ -40,18 +40,21 @@ def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id",
     Among pages with the same payload of at least MIN_REVISIT_BYTES, the one with the
     smallest key is written in full and the others as revisits that refer to it.  A null
     page is an empty payload, and a null address is left out.  Pages without a key are
-    written in full and never referred to.  `date` is the crawl's time, as in
+    written in full and never referred to.  Of pages with the same key, each is judged by its
+    own payload.  `date` is the crawl's time, as in
     2024-05-01T00:00:00Z.
     """
     pages = pages.select(F.col(key).cast("long").alias("id"), F.col(url).alias("url"),
                          F.coalesce(F.encode(html, "UTF-8"), F.lit(b"")).alias("payload"))
-    digests = stored(pages.select("id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size")))
+    pages = pages.withColumn("digest", F.sha2("payload", 256))
+    digests = stored(pages.select("id", "digest", F.length("payload").alias("size")))
     first = (digests.where((F.col("size") >= MIN_REVISIT_BYTES) & F.col("id").isNotNull()).groupBy("digest")
              .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = digests.join(first, "digest").where("id > first").select("id", "first").distinct()
+    revisits = digests.join(first, "digest").where("id > first").select("id", "digest", "first").distinct()
     total = digests.agg(F.sum("size")).first()[0] or 0
     files = max(1, -(-total // FILE_BYTES), pages.sparkSession.sparkContext.defaultParallelism)
-    records = pages.join(revisits, "id", "left").repartition(files).select("id", "url", "first", "payload")
+    # Dealt by the keys of the join, payloads are shuffled once.
+    records = pages.repartition(files, "id", "digest").join(revisits, ["id", "digest"], "left").select("id", "url", "first", "payload")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
