@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.sinks.fs import is_mounted
+
 PIECE = 1 << 20
 
 
@@ -33,7 +35,14 @@ def write(rows: DataFrame, path: str, column: str = "value") -> None:
     rows.select(F.col(column).cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each part file: `file` (its name) and `content`."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+def read(spark: SparkSession, path: str, mapped: bool = False) -> DataFrame:
+    """One row for each part file that isn't empty: `file` (its name) and `content`.
+
+    With `mapped`, files on a file system that every machine has mounted come with their path,
+    `local`, in place of the content, so that tasks can map them into memory.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0")
+    name = F.element_at(F.split("path", "/"), -1).alias("file")
+    if mapped and is_mounted(spark, path):
+        return files.select(name, F.url_decode(F.replace(F.regexp_replace("path", "^file:/+", "/"), F.lit("+"), F.lit("%2B"))).alias("local"))
+    return files.select(name, "content")

@@ -18,6 +18,9 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 # ASCII capitals to small letters.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# Byte-level vocabularies write each byte as a letter; those that can't be shown get letters from 256 on.
+HIDDEN = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(HIDDEN)}
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,32 +13,27 @@ many ids stand before each part: the prefix sums of the parts' totals.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from restock.llm import binary_files
-from restock.llm.columns import slices
+from restock.llm.bpe import SPLIT
+from restock.llm.columns import BYTE_LETTERS, slices
 
 NO_KEY = np.iinfo(np.int64).min
-PART_BYTES = 16 << 20  # of text; a part file is held in memory whole when it is read through Spark
-CACHED = 500_000
-PIECE_CHARS = 1 << 15
-CUT = re.compile(r"(?<=\S) (?=\S)")
-WHITE_RUN = re.compile(r"\s\s")
-WORD = re.compile(r"\n| [^ \n]*|[^ \n]+")
-LATIN_END = "\u024f"  # the last letter of the Latin blocks, whose letters are settled
+PART_BYTES = 16 << 20  # of text; on stores that tasks can't open, a part file is held in memory whole
+BEYOND_LATIN = re.compile("[^\0-\u024f]")  # the letters of the Latin blocks are settled
 
 
 @dataclass(frozen=True)
@@ -63,74 +58,41 @@ class TokenPart:
         return cls.of(np.memmap(path, np.uint8, "r"), id_bytes)
 
 
-class WordCache(dict):
-    """Ids of words with the blank before them, and of single line feeds; found when first asked for."""
-
-    def __init__(self, encoder: Encoder):
-        self.encoder = encoder
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED:
-            self.clear()
-        stem = word.rstrip(punctuation)
-        letters = stem.lstrip(" ")
-        # Letters are never joined to the marks after them.
-        if not letters.isalpha() or max(letters) > LATIN_END:
-            found = self.encoder.direct(word)
-        elif stem != word:
-            found = self[stem] + self[word[len(stem):]]
-        else:
-            found = self.encoder.merged(word)
-        self[word] = found
-        return found
-
-
 class Encoder:
-    """Encodes whole texts with a byte-level BPE tokenizer of the tokenizers library."""
+    """Encodes whole texts as the tokenizers library does, for a byte-level BPE tokenizer file (its text).
+
+    Texts of Latin letters go through a faster library with the same vocabulary, if the file
+    splits them by the usual pattern and numbers its tokens in the order of their merges.
+    """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        spec, self.tokenizer = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.id_bytes = id_size(self.tokenizer)
-        self.format = "H" if self.id_bytes == 2 else "I"
-        self.model, self.byte_letters = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words = WordCache(self)
-
-    def direct(self, text: str) -> bytes:
-        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def merged(self, word: str) -> bytes:
-        """The ids of one word that the split pattern leaves whole."""
-        letters = self.byte_letters.pre_tokenize_str(word)[0][0]
-        return self._packed([token.id for token in self.model.tokenize(letters)])
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.format}", *ids)
+        vocabulary, splitter = spec["model"]["vocab"], spec["pre_tokenizer"] or {}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+        self.fast = None
+        if (spec["normalizer"] is None and splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+                and splitter.get("use_regex", True) and merged == sorted(merged)):
+            letters = {chr(BYTE_LETTERS.get(byte, byte)): byte for byte in range(256)}
+            added = {token["content"] for token in spec["added_tokens"]}
+            ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+            self.fast = tiktoken.Encoding("tokens", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as bytes.
-
-        The tokenizer never joins a single blank between two words to what stands before
-        it, so long texts are cut there and only one piece at a time is held as words.
-        """
-        found, start = [], 0
-        while cut := CUT.search(text, start + PIECE_CHARS):
-            found.append(self._piece(text[start:cut.start()]))
-            start = cut.start()
-        return b"".join([*found, self._piece(text[start:])])
-
-    def _piece(self, text: str) -> bytes:
-        """Where no white space follows another, words are looked up; other pieces are encoded as they are."""
-        if WHITE_RUN.search(text):
-            return self.direct(text)
-        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
+        """The text's ids as bytes."""
+        if self.fast and not BEYOND_LATIN.search(text):
+            ids = self.fast.encode_ordinary(text)
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, f"<u{self.id_bytes}").tobytes()
 
 
 _encoders: dict[int, Encoder] = {}
 
 
 def encoder(tokenizer: str) -> Encoder:
-    """One encoder, with its words, for each tokenizer and Python worker."""
+    """One encoder for each tokenizer and Python worker."""
     key = hash(tokenizer)
     if key not in _encoders:
         _encoders[key] = Encoder(tokenizer)
@@ -166,13 +128,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                n = int(_part(batch.column("content").slice(i, 1), id_bytes).offsets[-1])
-                yield pa.RecordBatch.from_arrays([batch.column("file").slice(i, 1), pa.array([n])], names=["file", "n"])
+            n = [int(part.offsets[-1]) for part in _parts(batch, id_bytes)]
+            yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(n, pa.int64())], names=["file", "n"])
 
     # One row for each part file comes to the driver.
-    totals = sorted(binary_files.read(docs.sparkSession, f"{path}/parts").where(F.length("content") > 0)
-                    .mapInArrow(total, "file string, n long").collect())
+    files = binary_files.read(docs.sparkSession, f"{path}/parts", mapped=True)
+    totals = sorted(files.mapInArrow(total, "file string, n long").collect(), key=lambda r: int(r.file.split("-")[1]))
     bases = accumulate((r.n for r in totals), initial=0)
     docs.sparkSession.createDataFrame([(r.file, base, id_bytes) for r, base in zip(totals, bases)],
                                       "file string, base long, id_bytes int").coalesce(1).write.parquet(f"{path}/bases")
@@ -191,9 +152,14 @@ def _file(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> I
         yield np.cumsum(sizes, dtype="<i8").tobytes() + np.array([*keys, len(keys)], "<i8").tobytes()
 
 
-def _part(content: pa.Array, id_bytes: int) -> TokenPart:
-    start, end = np.frombuffer(content.buffers()[1], np.int32)[content.offset:content.offset + 2]
-    return TokenPart.of(np.frombuffer(content.buffers()[2], np.uint8)[start:end].copy(), id_bytes)
+def _parts(batch: pa.RecordBatch, id_bytes: int) -> Iterator[TokenPart]:
+    """The part files of a batch: mapped into memory, or as Spark read them."""
+    if "local" in batch.schema.names:
+        for path in batch.column("local").to_pylist():
+            yield TokenPart.open(path, id_bytes)
+    else:
+        for content in batch.column("content"):
+            yield TokenPart.of(np.frombuffer(content.as_buffer(), np.uint8), id_bytes)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -203,16 +169,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                part = _part(batch.column("content").slice(i, 1), batch.column("id_bytes")[i].as_py())
-                base = batch.column("base")[i].as_py()
-                for first in range(0, len(part.keys), 1000):
-                    cuts = part.offsets[first:first + 1001]
+            for base, part in zip(batch.column("base").to_pylist(), _parts(batch, batch.column("id_bytes")[0].as_py())):
+                for first in range(0, len(part.keys), 200):
+                    cuts = np.array(part.offsets[first:first + 201])
                     ids = [part.ids[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                    keys = part.keys[first:first + 1000]
+                    keys = np.array(part.keys[first:first + 200])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys, mask=keys == NO_KEY), pa.array(base + cuts[:-1]), pa.array(ids, pa.binary())],
                         names=["doc_id", "start", "ids"])
 
-    return binary_files.read(spark, f"{path}/parts").join(bases, "file").select("content", "base", "id_bytes").mapInArrow(
+    return binary_files.read(spark, f"{path}/parts", mapped=True).join(bases, "file").mapInArrow(
         run, "doc_id long, start long, ids binary")
