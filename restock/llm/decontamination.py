@@ -34,7 +34,7 @@ _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_key: str = "item_id",
-                       text: str = "text", block_items: int = BLOCK_ITEMS) -> DataFrame:
+                       text: str = "text", block_items: int = BLOCK_ITEMS, min_words: int = 1) -> DataFrame:
     """One row for each document and test item that share a passage.
 
     A passage is shared if WINDOW words in a row agree in all but REPLACED places; of a
@@ -45,6 +45,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     `start_word` (the document's word that stands at the item's start in it; negative if
     the item's start is missing).
 
+    A match of a few words proves little.  Only those with `min_words` equal words or more are
+    returned, so shorter items are not looked for.
+
     The test items are sent to the tasks in blocks of `block_items`, so memory stays
     bounded for any number of them; the documents are read once for each block.  Null
     and empty texts share nothing, and rows without a key are reported with a null key.
@@ -53,7 +56,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     found = None
     for block in _blocks(items, block_items):
-        part = _overlaps(docs, _Block(block))
+        part = _overlaps(docs, _Block(block, min_words)).where(F.col("matched_words") >= min_words)
         found = part if found is None else found.unionByName(part)
     if found is None:
         found = docs.sparkSession.createDataFrame([], "id long, item long, matched_words long, start_word long")
@@ -112,7 +115,7 @@ def seeds(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
 class _Block:
     """Word hashes and sorted seeds of some test items."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, batch: pa.RecordBatch, min_words: int = 1):
         self.ids = batch.column("item")
         self.hashes, self.first = word_hashes(batch.column("text"))
         self.row = np.repeat(np.arange(len(self.ids)), np.diff(self.first))
@@ -122,7 +125,7 @@ class _Block:
             places = np.arange(max(0, len(self.hashes) - mask[-1]))
             inside = (self.row[places] == self.row[places + mask[-1]]) & (sizes[self.row[places]] >= WINDOW)
             self._add(mask, places[inside])
-        for size in range(1, WINDOW):
+        for size in range(min_words, WINDOW):
             for mask in short_masks(size):
                 self._add(mask, self.first[:-1][sizes == size])
 

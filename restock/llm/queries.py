@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,8 +34,11 @@ def _fold(key: str, folds: int) -> Column:
 
 
 def pseudonym_secret() -> str:
-    """The key of all pseudonyms, from PSEUDONYM_SECRET; whoever knows it can undo them."""
-    return os.environ.get("PSEUDONYM_SECRET", "only for trials")
+    """The key of all pseudonyms, from PSEUDONYM_SECRET; whoever knows it can undo them.
+
+    Where it isn't set, each call makes a new key that nobody keeps.
+    """
+    return os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read these back and list what they hold."""
     path = _new_folder(spark, "web_archives")
     web_archives.write_archives(_table(spark, data_dir, "pages"), path, CRAWL_DATE)
-    number = lambda header: F.regexp_extract(F.col("headers")[header], r"(\d+)>$", 1).cast("long")
+    number = lambda header: F.regexp_extract(F.col("headers")[header], r"(\d+)>$", 1).try_cast("long")
     return web_archives.read_archives(spark, path).where("gap is null").select(
         number("warc-record-id").alias("page_id"),
         F.regexp_extract("http_headers", r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),

@@ -230,13 +230,14 @@ def test_token_files_hold_library_ids_in_key_order(spark, scratch):
     assert [i for p in parts for i in p.ids.tolist()] == [i for _, _, ids in expected for i in ids]
 
 
-def test_word_lookup_equals_whole_text_encoding(monkeypatch):
-    monkeypatch.setattr(token_files, "PIECE_CHARS", 5)
+def test_fast_encoding_equals_the_library():
     encoder, rng = token_files.Encoder(token_files.read_tokenizer()), random.Random(3)
+    assert encoder.fast
     parts = [" ", "\n", "\t", "\r\n", "\x1c", "\u3000", "a", "the", " word", "'s", "é", "ª", "x²", "Ⅷ", "日", "12", "#", ",", "<|endoftext|>"]
     for _ in range(5000):
         text = "".join(rng.choices(parts, k=rng.randrange(12)))
-        assert encoder.encode(text) == encoder.direct(text)
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == ids
 
 
 def test_pseudonyms_keep_format_and_links(spark):
