@@ -9,6 +9,9 @@ from restock.llm import bpe, decontamination, near_duplicates, pseudonyms, toxic
 from restock.llm.queries import pseudonym_secret
 from restock.session import stored, table_path
 
+# Fewer equal words than these, as in an item of one common word, are no reason to drop a document.
+EVIDENCE_WORDS = 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under 0.5; those without a text stay."""
@@ -24,9 +27,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item; rows without a doc_id stay."""
+    """Documents that share no passage of EVIDENCE_WORDS words with a benchmark item; rows without a doc_id stay."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = decontamination.benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
+    leaks = decontamination.benchmark_overlaps(docs, benchmark, min_words=EVIDENCE_WORDS).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
