@@ -28,7 +28,7 @@ from restock.llm.columns import SPACE, flat, mix, slices, words
 
 END = 0x1000  # added to a word's last letter, which has tokens of its own
 LETTER_BITS = 13
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 KNOWN_PAIRS = 1 << 20
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PRINTABLE = "".join(map(chr, range(0x21, 0x7F)))
@@ -130,28 +130,31 @@ class PrefixCodec:
     """Encodes and decodes with a tokenizer file (its text) whose model is BPE with an end-of-word suffix.
 
     The file's normalizer, split pattern and added tokens apply as in the tokenizers library.
-    The normalizer must take each word by itself.
+    The normalizer must take each word by itself.  A codec that only decodes needs less memory.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, encodes: bool = True):
         spec, self.library = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
-        model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
-        vocabulary = model["vocab"]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a.removesuffix(suffix) + b]) for rank, (a, b) in enumerate(pairs)}
-        made = {token: rank for rank, token in merges.values()}
-        if len(made) < len(merges) or any(made.get(part, -1) >= rank for pair, (rank, _) in merges.items() for part in pair):
-            raise ValueError("each token must come from one merge, and merges must follow those of their parts")
-        self.neighbours = Neighbours(merges, max(vocabulary.values()) + 1)
-        self._read_endings(vocabulary, suffix)
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.added, self.any_added = added, re.compile("(" + "|".join(map(re.escape, added)) + ")" if added else "(?!)")
-        names = {number: token for token, number in {**vocabulary, **added}.items()}
+        names = {number: token for token, number in {**spec["model"]["vocab"], **added}.items()}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         self.normal = self.library.normalizer.normalize_str if self.library.normalizer else str
         # Whether `split` may take the place of the library for texts of ASCII.
         splitter = json.dumps(spec.get("pre_tokenizer"))
         self.plain_ascii = json.dumps(SPLIT) in splitter and self.normal(PRINTABLE) == PRINTABLE.lower()
+        if encodes:
+            self._read_merges(spec["model"])
+
+    def _read_merges(self, model: dict) -> None:
+        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a.removesuffix(suffix) + b]) for rank, (a, b) in enumerate(pairs)}
+        made = {token: rank for rank, token in merges.values()}
+        if len(made) < len(merges) or any(made.get(part, -1) >= rank for pair, (rank, _) in merges.items() for part in pair):
+            raise ValueError("each token must come from one merge, and merges must follow those of their parts")
+        self.neighbours = Neighbours(merges, max(vocabulary.values()) + 1)
+        self._read_endings(vocabulary, suffix)
 
     def _read_endings(self, vocabulary: dict[str, int], suffix: str) -> None:
         steps, self.token, self.size = {}, [-1], np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -269,14 +272,14 @@ class PrefixCodec:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), tokens), " ")
 
 
-_codecs: dict[int, PrefixCodec] = {}
+_codecs: dict[tuple[int, bool], PrefixCodec] = {}
 
 
-def codec(tokenizer: str) -> PrefixCodec:
+def codec(tokenizer: str, encodes: bool = True) -> PrefixCodec:
     """One codec, with the pairs it has seen, for each tokenizer and Python worker."""
-    key = hash(tokenizer)
+    key = hash(tokenizer), encodes
     if key not in _codecs:
-        _codecs[key] = PrefixCodec(tokenizer)
+        _codecs[key] = PrefixCodec(tokenizer, encodes)
     return _codecs[key]
 
 
@@ -310,7 +313,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", decoded:
     kept = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(tokenizer)
+        bpe = codec(tokenizer, encodes=False)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
