@@ -7,10 +7,10 @@ their counts; the suffixes inside an interval are its extensions to the right.
 all shards are then added up.
 
 Most phrases of a corpus are rare, and no part of a common phrase is rarer than the phrase.
-So the words are counted first, then the pairs of common words, and then the longer phrases
+So the words are counted first, then hashes of the pairs of common words, and then all phrases
 made of common pairs only.  Tasks learn which words and pairs are common from bit maps of a
-fixed size.  A rare one may share a bit with a common one; it is then counted in vain and
-dropped by its own count, so the bit maps never change the result.
+fixed size.  A rare one may share a hash or a bit with a common one; it is then counted in vain
+and dropped by its own count, so hashes and bit maps never change the result.
 """
 
 from __future__ import annotations
@@ -52,20 +52,19 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, max_words: int = 5, tex
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
 
-    def common(sizes: tuple[int, ...], maps: list[Broadcast]) -> DataFrame:
-        counts = docs.mapInArrow(lambda batches: _count(batches, sizes, maps), COUNTS)
+    def common(maps: list[Broadcast]) -> DataFrame:
+        counts = docs.mapInArrow(lambda batches: _count(batches, max_words, maps), COUNTS)
         return counts.groupBy("lang", "phrase", "size").agg(F.min("hash").alias("hash"), F.sum("count").alias("count"))
 
-    each = stored(common((1,), []))
+    def shared(rows: DataFrame) -> Broadcast:
+        return spark.sparkContext.broadcast(_bit_map(rows.where(F.col("count") >= min_count)))
+
+    each = stored(common([]))
     total = each.groupBy("lang").agg(F.sum("count").alias("total"))
-    found, maps = [each.where(F.col("count") >= min_count)], []
-    for sizes in ((2,), tuple(range(3, max_words + 1))):
-        if sizes:
-            maps.append(spark.sparkContext.broadcast(_bit_map(found[-1])))
-            found.append(stored(common(sizes, list(maps)).where(F.col("count") >= min_count)))
-    every = found[0]
-    for longer in found[1:]:
-        every = every.unionByName(longer)
+    maps = [shared(each)]
+    pairs = docs.mapInArrow(lambda batches: _count(batches, 2, maps[:1]), "hash long, count long")
+    maps.append(shared(pairs.groupBy("hash").agg(F.sum("count").alias("count"))))
+    every = each.unionByName(common(maps)).where(F.col("count") >= min_count)
     return every.join(total, "lang").select("lang", "phrase", "size", "count", "total")
 
 
@@ -121,21 +120,24 @@ def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
 
 
-def _count(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], maps: list[Broadcast]) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of each shard; those with a word or pair that is not in the bit maps are left out."""
+def _count(batches: Iterator[pa.RecordBatch], longest: int, maps: list[Broadcast]) -> Iterator[pa.RecordBatch]:
+    """Counts of each shard: without bit maps, of its words; with that of the words, of the hashes of pairs; else of its phrases.
+
+    Phrases with a word or pair that is not in the bit maps are left out.
+    """
     held, size = [], 0
     for batch in batches:
         for part in slices(batch, "text", SHARD_BYTES):
             held.append(part)
             size += part.column("text").nbytes
             if size >= SHARD_BYTES:
-                yield from _shard(pa.Table.from_batches(held), sizes, maps)
+                yield from _shard(pa.Table.from_batches(held), longest, maps)
                 held, size = [], 0
     if held:
-        yield from _shard(pa.Table.from_batches(held), sizes, maps)
+        yield from _shard(pa.Table.from_batches(held), longest, maps)
 
 
-def _shard(table: pa.Table, sizes: tuple[int, ...], maps: list[Broadcast]) -> Iterator[pa.RecordBatch]:
+def _shard(table: pa.Table, longest: int, maps: list[Broadcast]) -> Iterator[pa.RecordBatch]:
     batch = table.combine_chunks().to_batches()[0]
     coded = batch.column("lang").dictionary_encode()
     data, offsets = flat(batch.column("text"))
@@ -147,7 +149,7 @@ def _shard(table: pa.Table, sizes: tuple[int, ...], maps: list[Broadcast]) -> It
                                              pa.py_buffer(data[~GAP[data]])).dictionary_encode()
     names = Names(found.dictionary, coded.dictionary)
     word = names.number(found.indices.to_numpy(), np.repeat(coded.indices.to_numpy(), np.diff(before)))
-    if sizes == (1,):
+    if not maps:
         number, count = np.unique(word, return_counts=True)
         yield names.rows(number[:, None], count)
         return
@@ -167,8 +169,11 @@ def _shard(table: pa.Table, sizes: tuple[int, ...], maps: list[Broadcast]) -> It
         place = np.arange(len(used)) + np.cumsum(~follows[used])
         text = np.zeros(place[-1] + 1, np.int64)
         text[place] = word[used]
-        for phrase, count in phrases(text, max(sizes)):
-            if phrase.shape[1] in sizes:
+        for phrase, count in phrases(text, longest):
+            if phrase.shape[1] > 1 and len(maps) == 1:
+                hashed = _pair(names.hashes(phrase[:, 0]), names.hashes(phrase[:, 1]))
+                yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), pa.array(count)], names=["hash", "count"])
+            elif phrase.shape[1] > 1:
                 yield names.rows(phrase, count)
 
 
@@ -191,9 +196,8 @@ class Names:
         name, lang = np.divmod(phrase - 1, len(self.langs))
         (n, size), blank = phrase.shape, pa.scalar(" ", pa.large_string())
         text = pc.binary_join_element_wise(*(self.names.take(pa.array(name[:, i])) for i in range(size)), blank).cast(pa.string())
-        hashes = self.hashes(phrase[:, 0])
-        if size > 1:
-            hashes = _pair(hashes, self.hashes(phrase[:, 1]))
+        # Only words are looked up by their hash.
+        hashes = self.hashes(phrase[:, 0]) if size == 1 else np.zeros(n, np.uint64)
         return pa.RecordBatch.from_arrays(
             [self.langs.take(pa.array(lang[:, 0])), text, pa.array(np.full(n, size, np.int32)), pa.array(hashes.view(np.int64)),
              pa.array(count)], names=["lang", "phrase", "size", "hash", "count"])
