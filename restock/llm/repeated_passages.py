@@ -38,8 +38,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     Columns: `key`, `text_bytes` (the whole text in UTF-8), `removed` (start and end of each
     maximal removed run) and `kept` (the remaining bytes in a row).  Strings are judged on the
     input and never cross documents.  Null texts count as empty, texts shorter than `length`
-    stay whole, and rows without a key stay whole and take nothing from others.  Repeated
-    keys count as one document: its rows remove nothing from each other.
+    stay whole, and rows without a key stay whole and take nothing from others.  So do rows
+    whose key also stands at a different text; equal rows count as one document.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
@@ -47,7 +47,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     keys = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null").mapInArrow(
         lambda batches: _anchor_rows(batches, length), "id long, anchor long")
     shared = keys.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    wanted = stored(keys.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
+    # Places in one text mean nothing in another with the same key.
+    texts = docs.groupBy(F.col(key).cast("long").alias("id")).agg(
+        F.min(F.xxhash64(text)).alias("one"), F.max(F.xxhash64(text)).alias("other")).where("one != other").select("id")
+    wanted = stored(keys.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+                    .join(texts, "id", "left_anti"))
     copies = stored(packed.join(wanted, "id").mapInArrow(
         lambda batches: _digests(batches, length), "anchor long, digest binary, id long, start long, end long"))
     first = stored(copies.groupBy("anchor", "digest").agg(F.min("id").alias("first"), F.max(F.expr("end - start")).alias("size")))

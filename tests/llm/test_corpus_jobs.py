@@ -102,3 +102,12 @@ def test_toxicity_of_held_out_documents(spark, corpus):
     held = [r for r in rows if r.held_out and r.doc_id < 200]
     assert len(held) > 20 and all(r.predicted == (r.doc_id % 4 == 0) for r in held)
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
+
+
+def test_texts_under_one_key_lose_nothing_to_each_other(spark):
+    first, second, third = words(20, 30), words(21, 30), words(22, 30)
+    rows = [(1, first), (2, f"{second} {first}"), (2, f"{third} {second}"), (3, first), (3, first), (4, third)]
+    docs = [(i, t, None, None, None) for i, t in rows]
+    found = queries.documents_without_repeats(spark, folder(spark, documents=(docs, DOCS))).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == sorted(
+        (i, len(t) if i == 3 else 0) for i, t in rows)
