@@ -1,7 +1,6 @@
 """Corpus operators against brute force, exact round trips and library results on small made-up rows."""
 
 import gzip
-import hashlib
 import itertools
 import os
 import random
