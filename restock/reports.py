@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock import schemas
-from restock.operators import approx, buying, catalog_checks, corrections, plan_views, sales_analysis, timeseries
+from restock.operators import approx, arrivals, buying, catalog_checks, corrections, plan_views, sales_analysis, timeseries
 from restock.operators import orders as order_ops
 from restock.operators.anomalies import sales_line_anomalies as _anomalies
 from restock.operators.baskets import items_bought_together as _items_bought_together
@@ -34,6 +34,7 @@ from restock.operators.quotes import quote_matrix as _quote_matrix
 from restock.operators.quotes import supplier_lead_times as _supplier_lead_times
 from restock.operators.quotes import supplier_quote_summary as _supplier_quote_summary
 from restock.operators.replay import reorder_rule_replay as _reorder_rule_replay
+from restock.operators.returns import demand_after_returns as _demand_after_returns
 from restock.operators.segmentation import item_segmentation as _segmentation
 from restock.operators.service_level import service_level_reorder_qty as _service_level_reorder_qty
 from restock.operators.spelling import misspelt_items as _misspelt_items
@@ -341,6 +342,10 @@ def _metrics(inp: Inputs) -> DataFrame:
     return add_metrics(inp.plan_items(), inp.monthly(), inp.cfg)
 
 
+def _item_stock(inp: Inputs) -> DataFrame:
+    return arrivals.item_stock(item_entries(inp.table("item_pages"), position=True))
+
+
 def net_reorder_qty(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Reorder quantity net of stock and open orders per plan item."""
     inp = Inputs(spark, data_dir, sales_table=sales_table)
@@ -360,6 +365,25 @@ def service_level_reorder_qty(spark: SparkSession, data_dir: str, sales_table: s
     return _service_level_reorder_qty(lead_time_reorder_qty(spark, data_dir, sales_table), inp.monthly(), inp.start, inp.end)
 
 
+def order_reschedule(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
+    """Open orders of plan items to hurry or postpone: days between running out of stock and each arrival."""
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
+    today = inp.table("item_pages").agg(F.max("fetched_at").cast("date")).scalar()
+    return arrivals.order_reschedule(_metrics(inp), _item_stock(inp), inp.current_orders(), today)
+
+
+def backorder_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which incoming orders cover what each item owes to customers beyond its stock."""
+    inp = Inputs(spark, data_dir)
+    return arrivals.backorder_dates(_item_stock(inp), inp.current_orders())
+
+
+def demand_after_returns(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
+    """Monthly demand of the window with returns taken off the month of the sale that they reverse."""
+    inp = Inputs(spark, data_dir, sales_table=sales_table)
+    return _demand_after_returns(corrections.corrected_sales(inp.sales(), inp.entries()), inp.start, inp.end)
+
+
 def reorder_rule_replay(spark: SparkSession, data_dir: str, sales_table: str | None = None) -> DataFrame:
     """Stockouts and stock that the reorder rule would have caused, with deliveries after two months."""
     inp = Inputs(spark, data_dir, sales_table=sales_table)
