@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from restock import reports
+from restock.operators.baskets import item_pairs
 from restock.operators.plan_views import plan_change
 from restock.operators.replay import replay
 from tests.builders import item, pages, po, quote_grid, sale, write_folder
@@ -59,6 +60,15 @@ def test_items_bought_together(spark):
     assert [tuple(r) for r in reports.items_bought_together(spark, d).collect()] == [("a", "b", 5, 5, 5, 2.0)]
 
 
+def test_blocks_of_a_large_basket_meet_once(spark):
+    basket = spark.range(60).selectExpr("'i1' invoice_no", "format_string('%02d', id) item", "9L invoices")
+    small = spark.range(2).selectExpr("'i2' invoice_no", "format_string('%02d', id) item", "9L invoices")
+    pairs = item_pairs(basket.unionByName(small), block_items=7)
+    got = sorted((r.invoice_no, r.item_a, r.item_b) for r in pairs.collect())
+    assert got == [("i1", f"{a:02d}", f"{b:02d}") for a in range(60) for b in range(a + 1, 60)] + [("i2", "00", "01")]
+    assert pairs.groupBy("invoice_no", "block_a", "block_b").count().count() > 50
+
+
 def test_corrected_sales(spark):
     posted = dt.datetime(2021, 6, 1)
     old = [sale(" 23-a ", 1.0, "05/01/2021", posted=posted)] * 2 + [sale("23-b", 1.0, "05/01/2021"), sale("x", 1.0, "no date")]
