@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 ROBUST = 0.6745
 # Standard deviation over mean absolute deviation of a normal distribution.
 MEAN_TO_SPREAD = 1.253314
+PARTS = 32
 
 
 def _robust_z(value: Column, median: Column, mad: Column, mean: Column) -> Column:
@@ -31,6 +32,12 @@ def item_medians(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("item_lines"))
 
 
+def with_item_stats(lines: DataFrame, stats: DataFrame) -> DataFrame:
+    """Lines with the figures of their item; the lines of one item are dealt to PARTS keys, however many there are."""
+    dealt = lines.withColumn("part", F.pmod(F.xxhash64("invoice_no", "posted_at"), F.lit(PARTS)))
+    return dealt.join(stats.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["item", "part"]).drop("part")
+
+
 def sales_line_anomalies(sales: DataFrame, z_limit: float = 3.5, late_days: float = 30.0,
                          min_lines: int = 5, accuracy: int = 10000) -> DataFrame:
     """Every valid line with an item, scored; `is_outlier` when any score or timing flag trips.
@@ -39,7 +46,7 @@ def sales_line_anomalies(sales: DataFrame, z_limit: float = 3.5, late_days: floa
     """
     lines = sales.where(F.col("item").isNotNull())
     med = item_medians(lines, accuracy)
-    dev = (lines.join(med, "item")
+    dev = (with_item_stats(lines, med)
            .withColumn("qty_dev", F.abs(F.col("quantity") - F.col("qty_median")))
            .withColumn("price_dev", F.abs(F.col("unit_price") - F.col("price_median"))))
     mad = dev.groupBy("item").agg(F.percentile_approx("qty_dev", 0.5, accuracy).alias("qty_mad"),
@@ -48,7 +55,7 @@ def sales_line_anomalies(sales: DataFrame, z_limit: float = 3.5, late_days: floa
     stats = med.join(mad, "item")
     delay = F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("posted_at")) / F.lit(86400e6)
     enough = F.col("item_lines") >= min_lines
-    scored = (lines.join(stats, "item")
+    scored = (with_item_stats(lines, stats)
               .withColumn("quantity_z", F.when(enough, _robust_z(F.col("quantity"), F.col("qty_median"), F.col("qty_mad"), F.col("qty_mean"))))
               .withColumn("price_z", F.when(enough, _robust_z(F.col("unit_price"), F.col("price_median"), F.col("price_mad"), F.col("price_mean"))))
               .withColumn("delay_days", delay)
