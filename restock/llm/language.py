@@ -23,6 +23,7 @@ from restock.llm.columns import flat, slices
 ORDER = 3
 MAX_DOCS = 1_500
 MAX_CELLS = 8_000_000
+PARTS = 64
 UNKNOWN = "und"
 _GAP = 0x20
 # ASCII characters other than letters count as a gap between words; other bytes stay.
@@ -79,9 +80,13 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     """
     known = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null and id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= max_docs)
-    grams = (known.join(chosen.select("id").distinct(), "id", "left_semi").select("lang", "text")
+    # Ranked in parts first, so that no task holds all documents of a language.
+    chosen = known.select("id", "lang", F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= max_docs)
+    # At most `max_docs` keys a language, so they fit into every task.
+    grams = (known.join(F.broadcast(chosen.select("id").distinct()), "id", "left_semi").select("lang", "text")
              .mapInArrow(_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
     return _model(grams)
 
