@@ -9,11 +9,11 @@ anchor with different pieces, or neither.  So however many copies a piece has, a
 once a block, and only one copy is compared with other pieces.
 
 Pieces to compare are dealt to tasks by anchor; if an anchor has too many different ones for a
-task, their windows are compared by a grouped minimum instead.  A task sorts the suffixes of
-its pieces and takes their Burrows-Wheeler transform.
-Backward extension then finds the common prefixes of neighbouring suffixes in ascending
-order of length: two suffixes part after n + 1 bytes if those without their first byte part
-after n.  It stops at `length`; suffixes not parted by then start with equal windows.
+task, their windows are compared by a grouped minimum instead.  A task ranks the suffixes of
+its pieces by their first `length` bytes; suffixes of one rank start with equal windows.
+
+Short anchors stand in different passages by chance, and the oftener the more text there is.
+Long ones cut the text into more pieces.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from restock.llm.columns import BASE, flat, mix, powers, slices, span_hashes
 from restock.session import stored
 
-ANCHOR = 16
+ANCHOR = 24
 INDEX_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20  # of text for each bucket of hashes
 CACHE_BYTES = 1 << 18
@@ -264,33 +264,19 @@ def _earlier(table: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def equal_prefixes(text: np.ndarray, length: int) -> np.ndarray:
-    """A number for each suffix, the same for those that start with the same `length` bytes."""
-    n = len(text)
-    order = _suffix_order(text, length)
-    before = text[order - 1]
-    # Sorted by the byte before them, suffixes stand in the order of the suffixes one byte longer.
-    longer = np.argsort(before, kind="stable")
-    same = np.concatenate([[False], before[longer][1:] == before[longer][:-1]])
-    common = np.where(same, length, 0)
-    waiting = np.flatnonzero(same)
-    for known in range(1, length):
-        parted = np.cumsum(common < known)
-        now = parted[longer[waiting]] > parted[longer[waiting - 1]]
-        common[waiting[now]] = known
-        waiting = waiting[~now]
-    out = np.empty(n, np.int64)
-    out[order] = np.cumsum(common < length) - 1
-    return out
-
-
-def _suffix_order(text: np.ndarray, length: int) -> np.ndarray:
-    """Suffixes in the order of their first bytes, at least `length` of them, by prefix doubling."""
+    """A number for each suffix, in the order of their first `length` bytes; equal first bytes have equal numbers.
+
+    The suffixes are ranked by prefix doubling.  `text` is taken as a ring.
+    """
     rank, size = text.astype(np.uint64), 1
     while size < length:
+        # Two prefixes may overlap; so the last step ends at `length`.
+        step = min(size, length - size)
+        both = (rank << np.uint64(min(32, 8 * size))) | np.roll(rank, -step)
         # Four bytes fit into 32 bits as they are; longer prefixes are numbered in their order.
-        both = (rank << np.uint64(min(32, 8 * size))) | np.concatenate([rank[size:], rank[:size]])
-        rank, size = both if size < 4 else np.unique(both, return_inverse=True)[1].astype(np.uint64), 2 * size
-    return np.argsort(rank, kind="stable")
+        size += step
+        rank = both if size <= 4 and size < length else np.unique(both, return_inverse=True)[1].astype(np.uint64)
+    return rank.astype(np.int64)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:

@@ -64,6 +64,16 @@ def test_copies_are_compared_once(spark, monkeypatch):
     assert len(compared) == 1 and {r.id for r in compared[0].select("id").distinct().collect()} == {0, 200}
 
 
+def test_short_common_strings_bring_no_passages_together(spark, monkeypatch):
+    held, write = [], repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "stored", lambda df: held.append(write(df)) or held[-1])
+    # Made-up texts that have 20 bytes in common, as any two long texts may.
+    texts = [f"{a} upon a time there {b}" for a, b in zip(sentences(31, 40), sentences(32, 40))]
+    rows = repeated_passages.remove_repeats(table(spark, texts)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in rows} == dict(enumerate(texts))
+    assert [t.count() for t in held if "piece" in t.columns] == [0]
+
+
 def test_equal_prefixes_of_random_bytes():
     rng = np.random.default_rng(5)
     text = np.append(rng.choice(np.array([65, 66, 200], np.uint8), 600), 255).astype(np.uint8)
