@@ -1,6 +1,6 @@
 """Phrases whose words stand together more often than chance, counted with an FM-index for each shard.
 
-Texts are dealt to shards of a few megabytes.  A shard's words become numbers, and its suffix
+Texts are dealt to shards of one or two megabytes.  A shard's words become numbers, and its suffix
 array gives the Burrows-Wheeler transform (BWT).  Extending every interval of suffixes with
 equal first words backward by one word, breadth first, yields all phrases one word longer with
 their counts; the suffixes inside an interval are its extensions to the right.  The counts of
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from restock.llm.columns import LOWER, flat, mix, slices, span_hashes, words
 from restock.session import stored
 
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 3 << 19
 MAP_BITS = 1 << 26
 BUCKETS = 64
 COUNTS = "lang string, phrase string, size int, hash long, count long"
