@@ -213,3 +213,19 @@ def test_candidate_groups_is_exact(spark):
     repeated = candidate_groups(df, ["x", "y", "n"], lambda g: g["c"] > 1, c=F.lit(True))
     exact = repeated.groupBy("x", "y", "n").count().where("count > 1").collect()
     assert [tuple(r) for r in exact] == [("a", None, 1, 2)]
+
+
+def test_lines_without_copies_are_not_shuffled(spark):
+    from restock.operators.sales_analysis import candidate_groups
+
+    df = spark.range(2000).selectExpr("id % 1990 as x", "'made up' as y")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many copies to send around
+    try:
+        found = candidate_groups(df, ["x", "y"], lambda g: g["c"] > 1, c=df["x"].isNotNull())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        rows = [r.x for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert len(rows) < 40 and all(rows.count(x) == 2 for x in range(10))
