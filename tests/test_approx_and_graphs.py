@@ -229,3 +229,19 @@ def test_lines_without_copies_are_not_shuffled(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert len(rows) < 40 and all(rows.count(x) == 2 for x in range(10))
+
+
+def test_invoice_summary_does_not_copy_lines_to_count_apart(spark):
+    from restock.operators.sales_analysis import invoice_summary
+
+    # Made-up lines; one invoice has no number, and one neither customer nor item.
+    df = spark.createDataFrame(
+        [("recent", "1", "a", "x", 2.0, 1.0, 5), ("recent", "1", "b", "x", None, 1.0, 3), ("recent", "1", "b", None, 1.0, None, 4),
+         ("history", "1", "a", "y", 1.0, 1.0, 1), ("recent", None, "a", "x", 4.0, 2.0, 2), ("recent", "2", None, None, None, None, 7)],
+        "source string, invoice_no string, customer string, item string, quantity double, amount double, invoice_date int")
+    found = invoice_summary(df)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.columns == ["source", "invoice_no", "lines", "quantity", "amount", "first_date", "customers", "items"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("recent", "1", 3, 3.0, 2.0, 3, 2, 1), ("history", "1", 1, 1.0, 1.0, 1, 1, 1),
+        ("recent", None, 1, 4.0, 2.0, 2, 1, 1), ("recent", "2", 1, 0.0, 0.0, 7, 0, 0)}
