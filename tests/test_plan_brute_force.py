@@ -64,3 +64,11 @@ def test_an_item_on_many_orders_gets_every_combination(spark):
     found = rows.select(F.to_json("po_qty").alias("choice"), total.alias("total")).agg(
         F.count("*"), F.countDistinct("choice"), F.min("total"), F.max("total")).first()
     assert tuple(found) == (2 ** 18, 2 ** 18, 18.0, 36.0)
+
+
+def test_combinations_are_passed_on_one_by_one(spark):
+    # Made up: two quantities on each of 30 orders give over a billion rows, which would not fit into memory.
+    lines = [("23-1", f"order {i:02d}", q) for i in range(30) for q in (1.0, 2.0)]
+    orders = po_combinations(po_quantity_choices(spark.createDataFrame(lines, "item string, po_label string, quantity double")))
+    first = with_combinations(orders).limit(3).collect()
+    assert len({tuple(sorted(r.po_qty.items())) for r in first}) == 3 and all(len(r.po_qty) == 30 for r in first)
