@@ -72,3 +72,26 @@ def test_combinations_are_passed_on_one_by_one(spark):
     orders = po_combinations(po_quantity_choices(spark.createDataFrame(lines, "item string, po_label string, quantity double")))
     first = with_combinations(orders).limit(3).collect()
     assert len({tuple(sorted(r.po_qty.items())) for r in first}) == 3 and all(len(r.po_qty) == 30 for r in first)
+
+
+def _on_orders(spark, n, quantities=(1.0, 2.0)):
+    lines = [("23-1", f"order {i:02d}", q) for i in range(n) for q in quantities]
+    return po_combinations(po_quantity_choices(spark.createDataFrame(lines, "item string, po_label string, quantity double")))
+
+
+def test_any_number_of_combinations_can_be_started(spark):
+    # Made up: 2 ** 60 rows.  Even a list of their blocks would not fit into memory.
+    first = with_combinations(_on_orders(spark, 60)).limit(3).collect()
+    assert len({tuple(sorted(r.po_qty.items())) for r in first}) == 3 and all(len(r.po_qty) == 60 for r in first)
+
+
+@pytest.mark.parametrize("block,shares,least", [(4, 3, 1), (5, 7, 50), (65_536, 10_000, 1_000)])
+def test_shares_and_blocks_hold_each_combination_once(spark, block, shares, least):
+    found = [tuple(v for _, v in sorted(r.po_qty.items()))
+             for r in with_combinations(_on_orders(spark, 5, (1.0, 2.0, 3.0)), block, shares, least).collect()]
+    assert sorted(found) == list(itertools.product((1.0, 2.0, 3.0), repeat=5))
+
+
+def test_combinations_of_one_item_are_made_by_several_tasks(spark):
+    rows = with_combinations(_on_orders(spark, 12))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
