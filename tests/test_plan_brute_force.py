@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from restock import reports
-from restock.operators.orders import po_combinations, po_quantity_choices, with_combinations
+from restock.operators.orders import (combination_shares, each_combination, po_combinations, po_quantity_choices,
+                                      with_combinations)
 from tests.helpers import canon, data_dir
 
 
@@ -95,3 +96,16 @@ def test_shares_and_blocks_hold_each_combination_once(spark, block, shares, leas
 def test_combinations_of_one_item_are_made_by_several_tasks(spark):
     rows = with_combinations(_on_orders(spark, 12))
     assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_an_items_orders_are_sent_to_each_task_once(spark):
+    # Made up: 2 ** 60 rows.
+    shares = combination_shares(_on_orders(spark, 60)).select("nth", "last", F.spark_partition_id().alias("task")).collect()
+    assert len({s.task for s in shares}) == len(shares) == spark.sparkContext.defaultParallelism
+    assert sum(s.last - s.nth + 1 for s in shares) == 2 ** 60
+
+
+def test_the_last_of_very_many_combinations_are_exact(spark):
+    last = combination_shares(_on_orders(spark, 60)).where(F.col("last") == 2 ** 60 - 1).withColumn("nth", F.col("last") - 1)
+    found = [[q for _, q in sorted(r.po_qty.items())] for r in each_combination(last).collect()]
+    assert sorted(found) == [[2.0] * 59 + [1.0], [2.0] * 60]
