@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from restock.config import DEFAULT, PlanConfig
 from restock.plans.inputs import Inputs
 from restock.plans.landed import LandedInputs
-from restock.plans.plan import base_plan, replenishment_plan, wide_sheet
+from restock.plans.plan import base_plan, fanned_out, replenishment_plan, wide_sheet
 from restock.session import apply_cluster_defaults
 from restock.sinks.plan_store import read_latest_plan, write_latest, write_sheet, write_snapshot
 from restock.sources.landed import files_in_folders
@@ -68,10 +68,10 @@ def publish(inp: Inputs, snapshot_root: str, latest_root: str, run_date: dt.date
     start, end = inp.window  # validates the window before any write
     if start > end:
         raise ReportWindowError(f"report window starts after it ends: {start} > {end}")
-    base = base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg).persist()
+    base = base_plan(inp.plan_items(), inp.monthly(), inp.po_quantities(), inp.cfg, fan_out=False).persist()
     try:
-        write_snapshot(base, snapshot_root, run_date or end.date() + dt.timedelta(days=1))
-        full = replenishment_plan(base, inp.quote_lines())
+        write_snapshot(fanned_out(base), snapshot_root, run_date or end.date() + dt.timedelta(days=1))
+        full = fanned_out(replenishment_plan(base, inp.quote_lines(), ordered=False)).orderBy("item")
         write_latest(full, latest_root)
         if sheet_root:
             sheet, legend = wide_sheet(read_latest_plan(inp.spark, latest_root), inp.order_labels(),

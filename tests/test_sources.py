@@ -102,6 +102,23 @@ def test_sheet_with_many_orders(spark):
     assert reports.plan_sheet(spark, d).where("section = 'order'").count() == 300
 
 
+def test_plan_rows_are_numbered_without_gathering_them(spark, capsys):
+    quantities = (1.0, 1.05, 10.0, 9.0, -2.0, 1e10, None)
+    d = write_folder(spark, item_pages=[pages([item("23-A", "Lamp", 1), item("23-A", "Lamp", 2)])],
+                     po_watchlist=[(f"PO{i}", None) for i in range(3)],
+                     po_documents=[po(i, f"u{i}", f"PO{i}", [("Transaction", "23-A", q) for q in quantities]) for i in range(3)],
+                     report_window=[(dt.datetime(2021, 1, 1), dt.datetime(2021, 3, 31))])
+    plan = reports.replenishment_plan(spark, d).select("stock", "po_qty", F.to_json("po_qty").alias("text")).collect()
+    want = {n: (r.stock, r.po_qty) for n, r in enumerate(sorted(plan, key=lambda r: (r.stock, r.text)), 1)}
+    sheet = reports.plan_sheet(spark, d)
+    orders = sheet.where("section = 'order'").groupBy("plan_row", "stock").agg(
+        F.map_from_entries(F.collect_list(F.struct("header", "value"))).alias("po_qty"))
+    assert len(want) == 2 * 7 ** 3 and {r.plan_row: (r.stock, r.po_qty) for r in orders.collect()} == want
+    sheet.explain()
+    made = capsys.readouterr().out.split("REPARTITION_BY_NUM")[0]
+    assert "Generate explode" in made and "Window" not in made and "Join" not in made and "Sort" not in made
+
+
 def test_plan_sheet_matches_plan(spark):
     from restock.sinks.plan_store import write_sheet
     from tests.helpers import data_dir
